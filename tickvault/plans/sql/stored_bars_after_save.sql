@@ -1,13 +1,6 @@
 -- Stored bars after the bar feed is saved: the latest accepted message per key
 -- replaces the stored row; other stored rows stay.
-WITH acc AS (
-  {accepted_bar_feed}
-), win AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY symbol, exchange, "interval", datetime
-                                 ORDER BY batch_id DESC, seq DESC) AS rn
-    FROM acc) WHERE rn = 1
-)
+WITH win AS ({latest_bars})
 SELECT symbol, exchange, datetime, "interval", volume, turnover, open_interest,
        open_price, high_price, low_price, close_price FROM win
 UNION ALL
