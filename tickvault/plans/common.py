@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickvault.schemas import KINDS, SeriesKind
 from tickvault.sources.layout import Layout
-from tickvault.sources.tables import read_table
-from tickvault.sources.workspace import new_run_folder
+from tickvault.sources.tables import read_table, table_path
+from tickvault.sources.workspace import folder_bytes, new_run_folder
 from tickvault.store import MarketStore
 
 
@@ -45,6 +45,9 @@ def seeded_store(
     shared checkpoint folder.
     """
     inputs = Inputs(spark, folder)
+    if layout is None:
+        names = [KINDS[k].data_table for k in kinds] + [KINDS[k].feed_table for k in kinds]
+        layout = Layout.sized_for(sum(folder_bytes(spark, table_path(folder, n)) for n in names))
     store = MarketStore.create(spark, root or new_run_folder(spark, "store"), zone=zone, layout=layout)
     for name in kinds:
         kind = KINDS[name]

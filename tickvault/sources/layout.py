@@ -17,20 +17,47 @@ Parquet row-group statistics skip most of a partition for a one-series load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.schemas import BUCKET, PERIOD, SeriesKind
 
+# Stored bytes one bucket should hold over the life of a store.  With daily
+# tick partitions over a few years this keeps partitions in the hundreds of
+# megabytes at any volume.
+BYTES_PER_BUCKET = 64 << 30
+MAX_BUCKETS = 256
+
 
 @dataclass(frozen=True)
 class Layout:
-    buckets: int = 8
+    buckets: int = 1
     bar_grain: str = "month"
     tick_grain: str = "day"
 
+    @classmethod
+    def sized_for(cls, stored_bytes: int, **grains: str) -> "Layout":
+        """A layout for a store expected to hold ``stored_bytes``: the bucket
+        count grows with the volume (a power of two, at most 256)."""
+        wanted = max(1, math.ceil(stored_bytes / BYTES_PER_BUCKET))
+        buckets = min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
+        return cls(buckets=buckets, **grains)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Record the layout in the store, as a one-row JSON table."""
+        values = asdict(self)
+        spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()]).coalesce(1).write.mode(
+            "error"
+        ).json(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Layout":
+        row = spark.read.schema("buckets int, bar_grain string, tick_grain string").json(path).first()
+        return cls(buckets=int(row["buckets"]), bar_grain=row["bar_grain"], tick_grain=row["tick_grain"])
+
     def grain(self, kind: SeriesKind) -> str:
         return self.bar_grain if kind.name == "bar" else self.tick_grain
 

@@ -49,6 +49,53 @@ class DataTable:
         """
         return self.spark.read.schema(self.kind.partitioned_schema).parquet(self.path)
 
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.kind.partitioned_schema)
+        return (
+            self.spark.read.schema(self.kind.partitioned_schema)
+            .option("basePath", self.path)
+            .parquet(*paths)
+        )
+
+    def _bucket_folder(self, bucket: int) -> str:
+        return f"{self.path.rstrip('/')}/{BUCKET}={int(bucket)}"
+
+    def existing_periods(self, bucket: int) -> list[date]:
+        """Periods stored in one bucket, from one folder listing."""
+        fs, jpath = _hadoop_fs(self.spark, self._bucket_folder(bucket))
+        if not fs.exists(jpath):
+            return []
+        out = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PERIOD}="):
+                out.append(date.fromisoformat(name.split("=", 1)[1]))
+        return out
+
+    def read_partitions(self, pairs: list[tuple[int, date]]) -> DataFrame:
+        """Only the given partitions that exist, without listing the rest of
+        the table: one folder listing per bucket involved."""
+        wanted: dict[int, set[date]] = {}
+        for b, p in pairs:
+            wanted.setdefault(int(b), set()).add(p)
+        paths = [
+            self.partition_folder(b, p)
+            for b, periods in sorted(wanted.items())
+            for p in sorted(set(self.existing_periods(b)) & periods)
+        ]
+        return self._read_paths(paths)
+
+    def read_buckets(self, buckets: list[int]) -> DataFrame:
+        """Every partition of the given buckets."""
+        paths = [self._bucket_folder(b) for b in sorted(set(int(b) for b in buckets))]
+        paths = [p for p in paths if path_exists(self.spark, p)]
+        return self._read_paths(paths)
+
+    def read_period_range(self, bucket: int, first: date, last: date) -> DataFrame:
+        """The partitions of one bucket whose period lies in ``[first, last]``."""
+        return self.read_partitions([(bucket, p) for p in self.existing_periods(bucket) if first <= p <= last])
+
     def rows(self) -> DataFrame:
         """The stored columns only."""
         return self.read().select(*self.kind.column_names)

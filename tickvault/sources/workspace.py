@@ -85,3 +85,11 @@ def _delete_path(spark: SparkSession, path: str) -> None:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` (0 when absent), from file system metadata."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    return int(fs.getContentSummary(jpath).getLength())

@@ -39,7 +39,7 @@ from tickvault.sources.parquet_store import (
     distinct_partitions,
     partition_filter,
 )
-from tickvault.sources.workspace import Staging
+from tickvault.sources.workspace import Staging, path_exists
 
 # Rows one write task should handle at most.
 ROWS_PER_WRITE_TASK = 2_000_000
@@ -102,9 +102,20 @@ class SeriesStore:
         bounds are converted first."""
         lo = bound_to_store_time(start, self.store.zone)
         hi = bound_to_store_time(end, self.store.zone)
-        out = range_ops.load_range(self.data.read(), self.kind, self.layout, series, lo, hi)
+        out = range_ops.load_range(self._range_partitions(series, lo, hi), self.kind, self.layout, series, lo, hi)
         return out.withColumn("gateway_name", F.lit(GATEWAY_NAME))
 
+    def _range_partitions(self, series: dict[str, str], lo, hi) -> DataFrame:
+        """The stored partitions a one-series range can touch, found from the
+        bucket's folder listing alone (no listing of the whole table)."""
+        layout, kind = self.layout, self.kind
+        probe = self.spark.range(1).select(
+            layout.bucket_of(F.lit(series["symbol"]), F.lit(series["exchange"])).alias("b"),
+            layout.period_of(kind, lo).alias("p0"),
+            layout.period_of(kind, hi).alias("p1"),
+        ).first()
+        return self.data.read_period_range(probe["b"], probe["p0"], probe["p1"])
+
     def load_many(self, requests: DataFrame) -> DataFrame:
         """Answer a table of range requests (``request_id``, series columns,
         ``start_dt``, ``end_dt``) in one join."""
@@ -133,8 +144,7 @@ class SeriesStore:
             .distinct()
             .collect()
         ]
-        data = self.data.read().where(F.col(BUCKET).isin(buckets) if buckets else F.lit(False))
-        return data.join(checked_broadcast(series), list(self.kind.series), "left_semi")
+        return self.data.read_buckets(buckets).join(checked_broadcast(series), list(self.kind.series), "left_semi")
 
     # --------------------------------------------------------------- overview
     def rebuild_overview(self) -> DataFrame:
@@ -217,7 +227,7 @@ class SeriesStore:
                 return result
             n_winners = sum(r["n"] for r in per_partition)
             pairs = [(r[BUCKET], r[PERIOD]) for r in per_partition]
-            stored = self.data.read().where(partition_filter(pairs))
+            stored = self.data.read_partitions(pairs)
             classified = staging.put(
                 merge_ops.classify_incoming(winners, stored, kind, n_winners), "classified"
             )
@@ -239,7 +249,7 @@ class SeriesStore:
                     PERIOD,
                 )
                 result.partitions_written = len(write_pairs)
-                old = self.data.read().where(partition_filter(write_pairs))
+                old = self.data.read_partitions(write_pairs)
                 self._rewrite(old, to_write, n_write, len(write_pairs))
             touched_buckets = sorted({b for b, _ in pairs})
             self._update_overview(classified, stream, touched_buckets)
@@ -296,8 +306,7 @@ class SeriesStore:
         """Stored rows of ``series``, whose buckets are among ``buckets``.
         The series list is touched-series sized and is broadcast by the
         planner when small (its source is a staged table with known size)."""
-        data = self.data.read().where(F.col(BUCKET).isin(buckets) if buckets else F.lit(False))
-        return data.join(series, list(self.kind.series), "left_semi")
+        return self.data.read_buckets(buckets).join(series, list(self.kind.series), "left_semi")
 
     # ---------------------------------------------------------------- deletes
     def delete_series(self, deletes: DataFrame) -> DataFrame:
@@ -317,7 +326,7 @@ class SeriesStore:
         report = staging.put(delete_ops.removed_counts(deletes, affected, kind), "report")
         pairs = distinct_partitions(affected)
         if pairs:
-            survivors = self.data.read().where(partition_filter(pairs)).join(
+            survivors = self.data.read_partitions(pairs).join(
                 checked_broadcast(targets), series, "left_anti"
             )
             survivors = staging.put(survivors, "survivors")
@@ -359,7 +368,21 @@ class MarketStore:
     @classmethod
     def create(cls, spark: SparkSession, root: str, zone: str = "UTC", layout: Layout | None = None) -> "MarketStore":
         """Open a store, creating its tables if absent.  Existing data is
-        untouched; a new store reads as empty."""
+        untouched; a new store reads as empty.
+
+        The layout is recorded in the store when it is created and read back
+        whenever it is opened again; a different ``layout`` for an existing
+        store is an error, since its partitions could no longer be found.
+        """
+        layout_path = f"{root.rstrip('/')}/_layout"
+        if path_exists(spark, layout_path):
+            stored = Layout.load(spark, layout_path)
+            if layout is not None and layout != stored:
+                raise ValueError(f"the store at {root} was created with {stored}, not {layout}")
+            layout = stored
+        else:
+            layout = layout or Layout()
+            layout.save(spark, layout_path)
         store = cls(spark, root, zone, layout)
         store.bars.ensure()
         store.ticks.ensure()
