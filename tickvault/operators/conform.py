@@ -107,8 +107,12 @@ def conform_feed_rows(accepted: DataFrame, kind: SeriesKind, store_zone: str = "
 
 def conform_feed(accepted: DataFrame, kind: SeriesKind, store_zone: str = "UTC") -> DataFrame:
     """Project accepted feed rows onto ``batch_id, seq`` and the stored
-    columns, in store time, one row per message."""
-    return conform_feed_rows(accepted, kind, store_zone).dropDuplicates(list(MESSAGE))
+    columns, in store time, one row per message.
+
+    Copies of a message are equal in every column, so a plain ``distinct``
+    (a hash aggregate keyed on all columns) removes redeliveries.
+    """
+    return conform_feed_rows(accepted, kind, store_zone).distinct()
 
 
 def conform_frame(

@@ -25,16 +25,18 @@ from tickvault.schemas import VERSION_COLUMNS, SeriesKind
 def latest_per_key(conformed: DataFrame, kind: SeriesKind, with_versions: bool = False) -> DataFrame:
     """One row per key: the message with the greatest ``(batch_id, seq)``.
 
-    ``conformed`` has one row per message.  With ``with_versions`` a column
-    ``versions`` counts the distinct messages that carried the key.  The
-    window is partitioned by the full key, so no single task holds more
-    than one key's versions, however hot a series is.
+    ``conformed`` may hold redelivered copies of a message; they are equal,
+    so whichever copy ranks first is the winner.  With ``with_versions`` a
+    column ``versions`` counts the distinct messages that carried the key.
+    The window is partitioned by the full key, so no task holds more than
+    one key's versions at a time, however hot a series is.
     """
     key = list(kind.key)
     order = Window.partitionBy(*key).orderBy(F.col("batch_id").desc(), F.col("seq").desc())
     out = conformed.withColumn("__rank", F.row_number().over(order))
     if with_versions:
-        out = out.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+        messages = F.collect_set(F.struct("batch_id", "seq")).over(Window.partitionBy(*key))
+        out = out.withColumn("versions", F.size(messages).cast("bigint"))
     return out.where(F.col("__rank") == 1).drop("__rank")
 
 

@@ -26,11 +26,14 @@ def saved_store(spark: SparkSession, folder: str, kind: SeriesKind, stream: bool
     return store
 
 
-def accepted_conformed(spark: SparkSession, folder: str, kind: SeriesKind, zone: str = "UTC") -> DataFrame:
-    """Accepted feed messages in stored columns and store time."""
+def accepted_conformed(spark: SparkSession, folder: str, kind: SeriesKind, zone: str = "UTC", distinct: bool = True) -> DataFrame:
+    """Accepted feed messages in stored columns and store time, one row per
+    message (or with redelivered copies when ``distinct`` is false)."""
     inputs = Inputs(spark, folder)
     accepted, _ = conform_ops.split_feed(inputs.feed(kind), kind, inputs["venues"], inputs.periods_for(kind))
-    return conform_ops.conform_feed(accepted, kind, zone)
+    if distinct:
+        return conform_ops.conform_feed(accepted, kind, zone)
+    return conform_ops.conform_feed_rows(accepted, kind, zone)
 
 
 # ---------------------------------------------------------------- stored data
@@ -71,7 +74,7 @@ def tick_overview_increment(spark: SparkSession, folder: str) -> DataFrame:
 def _first_write(spark: SparkSession, folder: str, kind: SeriesKind) -> DataFrame:
     inputs = Inputs(spark, folder)
     series = list(kind.series)
-    touched = overview_ops.touched_series(accepted_conformed(spark, folder, kind), kind)
+    touched = overview_ops.touched_series(accepted_conformed(spark, folder, kind, distinct=False), kind)
     after = saved_store(spark, folder, kind).of(kind.name).read_overview()
     return (
         after.join(touched, series, "left_semi")
@@ -104,13 +107,13 @@ def conform_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_bar_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The last write per bar key among accepted feed messages."""
-    latest = merge_ops.latest_per_key(accepted_conformed(spark, folder, BARS), BARS, with_versions=True)
+    latest = merge_ops.latest_per_key(accepted_conformed(spark, folder, BARS, distinct=False), BARS, with_versions=True)
     return latest.select("symbol", "exchange", "datetime", "interval", "batch_id", "seq", *BARS.value_columns, "versions")
 
 
 def latest_tick_per_key(spark: SparkSession, folder: str) -> DataFrame:
     """The last write per tick key among accepted feed messages."""
-    latest = merge_ops.latest_per_key(accepted_conformed(spark, folder, TICKS), TICKS, with_versions=True)
+    latest = merge_ops.latest_per_key(accepted_conformed(spark, folder, TICKS, distinct=False), TICKS, with_versions=True)
     return latest.select("symbol", "exchange", "datetime", "batch_id", "seq", *TICKS.value_columns, "versions")
 
 
@@ -156,7 +159,7 @@ def tick_save_batch_report(spark: SparkSession, folder: str) -> DataFrame:
 def bar_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Value by value, what the bar feed changed in stored bars."""
     inputs = Inputs(spark, folder)
-    winners = merge_ops.latest_per_key(accepted_conformed(spark, folder, BARS), BARS)
+    winners = merge_ops.latest_per_key(accepted_conformed(spark, folder, BARS, distinct=False), BARS)
     changes = merge_ops.value_change_rows(inputs["bar_data"], winners, BARS)
     return changes.select("symbol", "exchange", "interval", "datetime", "column_name", "old_value", "new_value")
 
@@ -164,7 +167,7 @@ def bar_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
 def tick_revision_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns the tick feed changed in stored ticks."""
     inputs = Inputs(spark, folder)
-    winners = merge_ops.latest_per_key(accepted_conformed(spark, folder, TICKS), TICKS)
+    winners = merge_ops.latest_per_key(accepted_conformed(spark, folder, TICKS, distinct=False), TICKS)
     changes = merge_ops.value_changes(inputs["tick_data"], winners, TICKS)
     return changes.select("symbol", "exchange", "datetime", "changed")
 

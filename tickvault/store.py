@@ -41,8 +41,9 @@ from tickvault.sources.parquet_store import (
 )
 from tickvault.sources.workspace import Staging, path_exists
 
-# Rows one write task should handle at most.
+# Rows, or input bytes, one write task should handle at most.
 ROWS_PER_WRITE_TASK = 2_000_000
+BYTES_PER_WRITE_TASK = 256 << 20
 
 # Tag added to every loaded row, marking it as coming from the store.
 GATEWAY_NAME = "DB"
@@ -59,6 +60,15 @@ class SaveResult:
     partitions_written: int = 0
 
 
+def _plan_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan), used
+    only to choose task counts, never to decide a broadcast."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
 class SeriesStore:
     """Data, overview and quarantine of one kind of series."""
 
@@ -85,7 +95,8 @@ class SeriesStore:
             *self.kind.column_names, *[F.lit(None).cast("bigint").alias(c) for c in VERSION_COLUMNS]
         )
         laid = self.layout.with_partition_columns(self.kind, versioned)
-        self.data.write_partitions(laid.repartitionByRange(*self.layout.sort_columns(self.kind)))
+        tasks = self._write_tasks(0, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")), input_bytes=_plan_bytes(rows))
+        self.data.write_partitions(laid.repartitionByRange(tasks, *self.layout.sort_columns(self.kind)))
         if overview is not None:
             self.overview.replace(overview.select(*overview_ops.overview_columns(self.kind)))
 
@@ -194,23 +205,25 @@ class SeriesStore:
         after a start, whose earlier attempt may have written data but not
         the overview).
         """
-        with Staging(self.spark, "feed") as staging:
-            checked = staging.put(conform_ops.check_feed(feed, self.kind, venues, periods), "checked")
-            rejected = conform_ops.rejected_messages(checked)
-            n_rejected = rejected.count()
-            if n_rejected:
-                self.quarantine.append(rejected)
-            conformed = conform_ops.conform_feed(conform_ops.accepted_rows(checked), self.kind, self.store.zone)
-            result = self._upsert(conformed, stream=stream and not recount)
+        checked = conform_ops.check_feed(feed, self.kind, venues, periods)
+        n_rejected = self._quarantine(checked)
+        conformed = conform_ops.conform_feed_rows(conform_ops.accepted_rows(checked), self.kind, self.store.zone)
+        result = self._upsert(conformed, stream=stream and not recount)
         result.rejected_messages = n_rejected
         return result
 
     def quarantine_feed(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None = None) -> int:
         """Check a feed and record the messages of its rejected batches in the
         quarantine table without storing anything; returns their number."""
+        return self._quarantine(conform_ops.check_feed(feed, self.kind, venues, periods))
+
+    def _quarantine(self, checked: DataFrame) -> int:
+        """Append the rejected messages of a checked feed to the quarantine
+        table.  The feed is read again rather than staged: it is a file
+        source (or a micro-batch of one), so a second pass is cheap and safe
+        to recompute after an executor loss."""
         with Staging(self.spark, "quarantine") as staging:
-            checked = staging.put(conform_ops.check_feed(feed, self.kind, venues, periods), "checked")
-            rejected = conform_ops.rejected_messages(checked)
+            rejected = staging.put(conform_ops.rejected_messages(checked), "rejected")
             n = rejected.count()
             if n:
                 self.quarantine.append(rejected)
@@ -255,9 +268,18 @@ class SeriesStore:
             self._update_overview(classified, stream, touched_buckets)
         return result
 
-    def _write_tasks(self, rows: int, partitions: int) -> int:
+    def _write_tasks(self, rows: int, partitions: int, input_bytes: int = 0) -> int:
+        """Tasks for a partition write: enough that none handles more than
+        ``ROWS_PER_WRITE_TASK`` rows (or ``BYTES_PER_WRITE_TASK`` input bytes),
+        and at least one per written partition up to the shuffle
+        parallelism.  The count is explicit so adaptive execution keeps it."""
         shuffle = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        return max(1, math.ceil(rows / ROWS_PER_WRITE_TASK), min(partitions, shuffle))
+        return max(
+            1,
+            math.ceil(rows / ROWS_PER_WRITE_TASK),
+            math.ceil(input_bytes / BYTES_PER_WRITE_TASK),
+            min(partitions, shuffle),
+        )
 
     def _rewrite(self, old: DataFrame, to_write: DataFrame, n_write: int, n_partitions: int) -> None:
         """Write the touched partitions: old rows minus replaced keys, plus
@@ -278,7 +300,8 @@ class SeriesStore:
             out = kept.select(*to_write.columns).unionByName(fresh)
         else:
             kept = old.join(keys, key, "left_anti")
-            out = kept.select(*to_write.columns).unionByName(to_write).repartitionByRange(*sort_cols)
+            tasks = self._write_tasks(n_write, n_partitions, input_bytes=_plan_bytes(old))
+            out = kept.select(*to_write.columns).unionByName(to_write).repartitionByRange(tasks, *sort_cols)
         self.data.write_partitions(out)
 
     def _update_overview(self, classified: DataFrame, stream: bool, buckets: list[int]) -> None:
