@@ -187,11 +187,9 @@ class SeriesStore:
         ``order_column`` wins (any if not given).  The save always replaces
         stored rows of its keys, whatever wrote them.
         """
-        conformed = conform_ops.conform_frame(rows, self.kind, self.store.zone)
         order = F.col(order_column).cast("bigint") if order_column else F.monotonically_increasing_id()
-        batch = conformed.select(
-            F.lit(None).cast("bigint").alias("batch_id"), order.alias("seq"), *self.kind.column_names
-        )
+        conformed = conform_ops.conform_frame(rows.withColumn("seq", order), self.kind, self.store.zone)
+        batch = conformed.select(F.lit(None).cast("bigint").alias("batch_id"), "seq", *self.kind.column_names)
         return self._upsert(batch, stream=stream)
 
     def save_feed(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None = None, stream: bool = False, recount: bool | None = None) -> SaveResult:
