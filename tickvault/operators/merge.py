@@ -15,7 +15,7 @@ columns are never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.operators.sizing import checked_broadcast
@@ -26,18 +26,24 @@ def latest_per_key(conformed: DataFrame, kind: SeriesKind, with_versions: bool =
     """One row per key: the message with the greatest ``(batch_id, seq)``.
 
     ``conformed`` may hold redelivered copies of a message; they are equal,
-    so whichever copy ranks first is the winner.  With ``with_versions`` a
-    column ``versions`` counts the distinct messages that carried the key.
-    The window is partitioned by the full key, so no task holds more than
-    one key's versions at a time, however hot a series is.
+    so any copy is the winner.  Rows that tie on ``(batch_id, seq)`` without
+    being copies are decided by their values, so a retry picks the same row.
+    With ``with_versions`` a column ``versions`` counts the distinct messages
+    that carried the key.
+
+    Both are grouped aggregates (the greatest struct led by ``batch_id,
+    seq``; a distinct count of that pair), which combine map-side: every map
+    task reduces its rows to one per key before the shuffle, so a key sent a
+    great many times never lands whole in one task.
     """
     key = list(kind.key)
-    order = Window.partitionBy(*key).orderBy(F.col("batch_id").desc(), F.col("seq").desc())
-    out = conformed.withColumn("__rank", F.row_number().over(order))
+    rest = [c for c in conformed.columns if c not in key and c not in ("batch_id", "seq")]
+    aggs = [F.max(F.struct("batch_id", "seq", *rest)).alias("__winner")]
     if with_versions:
-        messages = F.collect_set(F.struct("batch_id", "seq")).over(Window.partitionBy(*key))
-        out = out.withColumn("versions", F.size(messages).cast("bigint"))
-    return out.where(F.col("__rank") == 1).drop("__rank")
+        aggs.append(F.count_distinct(F.struct("batch_id", "seq")).cast("bigint").alias("versions"))
+    out = conformed.groupBy(*key).agg(*aggs)
+    names = [F.col(c) if c in key else F.col(f"__winner.{c}").alias(c) for c in conformed.columns]
+    return out.select(*names, *(["versions"] if with_versions else []))
 
 
 def classify_incoming(incoming: DataFrame, stored_versions: DataFrame, kind: SeriesKind, incoming_rows: int | None = None) -> DataFrame:

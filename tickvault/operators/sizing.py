@@ -48,3 +48,15 @@ def fits_broadcast(df: DataFrame, rows: int | None = None) -> bool:
 def checked_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when its size is proven small, else ``df`` as is."""
     return F.broadcast(df) if fits_broadcast(df, rows) else df
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes for a scan).
+
+    Used only to choose task and file counts; a broadcast is never decided
+    on it, since the estimate of a filtered or joined plan can be far off.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0

@@ -159,9 +159,16 @@ class OverviewTable:
 
     def replace(self, staged: DataFrame) -> None:
         """Replace the table with ``staged``, which must not read from it
-        (stage a frame derived from the current overview first)."""
+        (stage a frame derived from the current overview first).
+
+        The write keeps the partitioning of ``staged``: a staged table is
+        written as its input splits, an aggregate as its post-shuffle
+        partitions, which adaptive execution coalesces to the advisory size.
+        Funnelling it into one file would also pull the final aggregate into
+        one task.
+        """
         cols = [*self.kind.series, "count", "start_dt", "end_dt"]
-        staged.select(*cols).coalesce(1).write.mode("overwrite").parquet(self.path)
+        staged.select(*cols).write.mode("overwrite").parquet(self.path)
 
 
 class FeedQuarantine:

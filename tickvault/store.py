@@ -29,7 +29,7 @@ from tickvault.operators import deletes as delete_ops
 from tickvault.operators import merge as merge_ops
 from tickvault.operators import overview as overview_ops
 from tickvault.operators import ranges as range_ops
-from tickvault.operators.sizing import checked_broadcast, fits_broadcast
+from tickvault.operators.sizing import checked_broadcast, estimated_bytes, fits_broadcast
 from tickvault.schemas import BARS, BUCKET, PERIOD, TICKS, VERSION_COLUMNS, SeriesKind
 from tickvault.sources.layout import Layout
 from tickvault.sources.parquet_store import (
@@ -60,15 +60,6 @@ class SaveResult:
     partitions_written: int = 0
 
 
-def _plan_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan), used
-    only to choose task counts, never to decide a broadcast."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
-
-
 class SeriesStore:
     """Data, overview and quarantine of one kind of series."""
 
@@ -95,7 +86,7 @@ class SeriesStore:
             *self.kind.column_names, *[F.lit(None).cast("bigint").alias(c) for c in VERSION_COLUMNS]
         )
         laid = self.layout.with_partition_columns(self.kind, versioned)
-        tasks = self._write_tasks(0, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")), input_bytes=_plan_bytes(rows))
+        tasks = self._write_tasks(0, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")), input_bytes=estimated_bytes(rows))
         self.data.write_partitions(laid.repartitionByRange(tasks, *self.layout.sort_columns(self.kind)))
         if overview is not None:
             self.overview.replace(overview.select(*overview_ops.overview_columns(self.kind)))
@@ -298,7 +289,7 @@ class SeriesStore:
             out = kept.select(*to_write.columns).unionByName(fresh)
         else:
             kept = old.join(keys, key, "left_anti")
-            tasks = self._write_tasks(n_write, n_partitions, input_bytes=_plan_bytes(old))
+            tasks = self._write_tasks(n_write, n_partitions, input_bytes=estimated_bytes(old))
             out = kept.select(*to_write.columns).unionByName(to_write).repartitionByRange(tasks, *sort_cols)
         self.data.write_partitions(out)
 
