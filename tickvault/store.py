@@ -194,23 +194,37 @@ class SeriesStore:
         after a start, whose earlier attempt may have written data but not
         the overview).
         """
-        checked = conform_ops.check_feed(feed, self.kind, venues, periods)
-        n_rejected = self._quarantine(checked)
-        conformed = conform_ops.conform_feed_rows(conform_ops.accepted_rows(checked), self.kind, self.store.zone)
-        result = self._upsert(conformed, stream=stream and not recount)
+        with Staging(self.spark, "feed") as staging:
+            checked = self._checked(feed, venues, periods, staging)
+            n_rejected = self._quarantine(checked)
+            conformed = conform_ops.conform_feed_rows(conform_ops.accepted_rows(checked), self.kind, self.store.zone)
+            result = self._upsert(conformed, stream=stream and not recount)
         result.rejected_messages = n_rejected
         return result
 
     def quarantine_feed(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None = None) -> int:
         """Check a feed and record the messages of its rejected batches in the
         quarantine table without storing anything; returns their number."""
-        return self._quarantine(conform_ops.check_feed(feed, self.kind, venues, periods))
+        with Staging(self.spark, "feed") as staging:
+            return self._quarantine(self._checked(feed, venues, periods, staging))
+
+    def _checked(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None, staging: Staging) -> DataFrame:
+        """The feed with ``reason`` per row and ``accepted`` per batch.
+
+        The per-batch verdicts (one row per ``batch_id``) are staged, so the
+        aggregate over the feed runs once although the quarantine and the
+        upsert both use it, and the planner joins them back knowing their
+        true size.  The feed rows themselves are read again by each use: a
+        file source (or a micro-batch of one) rescans cheaply and recomputes
+        safely after an executor loss.
+        """
+        reasoned = conform_ops.row_reasons(feed, self.kind, venues, periods)
+        verdicts = staging.put(conform_ops.batch_verdicts(reasoned), "verdicts")
+        return reasoned.join(verdicts, "batch_id")
 
     def _quarantine(self, checked: DataFrame) -> int:
         """Append the rejected messages of a checked feed to the quarantine
-        table.  The feed is read again rather than staged: it is a file
-        source (or a micro-batch of one), so a second pass is cheap and safe
-        to recompute after an executor loss."""
+        table; returns their number."""
         with Staging(self.spark, "quarantine") as staging:
             rejected = staging.put(conform_ops.rejected_messages(checked), "rejected")
             n = rejected.count()
