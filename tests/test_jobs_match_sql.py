@@ -57,6 +57,7 @@ JOBS = [
     (maintenance.bar_overview_rebuild, "bar_series_summary"),
     (maintenance.tick_overview_rebuild, "tick_series_summary"),
     (maintenance.store_maintenance_run, "maintenance_overviews"),
+    (maintenance.store_zone_migration, "new_york_migrated_overviews"),
     (audits.bar_overview_drift_audit, "bar_overview_drift"),
     (audits.tick_overview_drift_audit, "tick_overview_drift"),
     (audits.series_row_counts, "stored_rows_per_series"),
