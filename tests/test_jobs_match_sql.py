@@ -81,3 +81,18 @@ def tables(request, data_root):
 def test_job_matches_sql(spark, tables, job, statement):
     folder, con = tables
     assert_same_rows(job(spark, folder), con, reference_sql(statement))
+
+
+KEY_ESTIMATE_EXACT = """
+SELECT symbol, exchange, count(DISTINCT datetime) AS exact_keys FROM tick_feed
+WHERE symbol IS NOT NULL AND exchange IS NOT NULL AND datetime IS NOT NULL GROUP BY ALL
+"""
+
+
+def test_tick_key_estimate_is_close_to_exact(spark, tables):
+    folder, con = tables
+    exact = {(s, e): n for s, e, n in con.sql(KEY_ESTIMATE_EXACT).fetchall()}
+    got = {(r.symbol, r.exchange): r.est_keys for r in audits.tick_feed_key_estimate(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for series, n in exact.items():
+        assert abs(got[series] - n) <= 0.05 * n, (series, got[series], n)
