@@ -352,11 +352,14 @@ class SeriesStore:
         report = staging.put(delete_ops.removed_counts(deletes, affected, kind), "report")
         pairs = distinct_partitions(affected)
         if pairs:
-            survivors = self.data.read_partitions(pairs).join(
-                checked_broadcast(targets), series, "left_anti"
-            )
-            survivors = staging.put(survivors, "survivors")
-            kept_pairs = set(distinct_partitions(survivors))
+            # The touched partitions are rewritten straight from their own
+            # files, as an upsert does: dynamic partition overwrite keeps the
+            # old files until the job commits, so a retried task reads them
+            # again.  Which partitions keep any rows is found first from the
+            # series columns alone, a narrow scan, instead of staging a copy.
+            targets_b = checked_broadcast(targets)
+            survivors = self.data.read_partitions(pairs).join(targets_b, series, "left_anti")
+            kept_pairs = set(distinct_partitions(survivors.select(*series, BUCKET, PERIOD)))
             if kept_pairs:
                 self.data.write_partitions(survivors)
             self.data.remove_emptied_partitions([p for p in pairs if p not in kept_pairs])
