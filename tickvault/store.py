@@ -320,14 +320,22 @@ class SeriesStore:
         current = self.overview.read()
         with Staging(self.spark, "overview") as staging:
             if stream:
-                unlisted = touched.join(current.select(*series), series, "left_anti")
-                first = overview_ops.series_stats(self._stored_in(unlisted, buckets), kind)
+                # Only series the overview does not list yet are counted from
+                # stored rows, and only their buckets are read: a micro-batch
+                # of listed series reads no history at all.
+                unlisted = staging.put(touched.join(current.select(*series), series, "left_anti"), "unlisted")
+                first = overview_ops.series_stats(self._stored_in(unlisted, self._buckets_of(unlisted)), kind)
                 inserted = classified.where(F.col("status") == "inserted").select(*series, "datetime")
                 fresh = overview_ops.increment(current, inserted, first, kind)
             else:
                 fresh = overview_ops.recount(current, self._stored_in(touched, buckets), touched, kind)
             self.overview.replace(staging.put(fresh, "overview"))
 
+    def _buckets_of(self, series: DataFrame) -> list[int]:
+        """The buckets of a frame of series; at most the layout's bucket count."""
+        bucket = self.layout.bucket_of(F.col("symbol"), F.col("exchange"))
+        return sorted(r[0] for r in series.select(bucket.alias("b")).distinct().collect())
+
     def _stored_in(self, series: DataFrame, buckets: list[int]) -> DataFrame:
         """Stored rows of ``series``, whose buckets are among ``buckets``.
         The series list is touched-series sized and is broadcast by the
