@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.operators import overview as overview_ops
 from tickvault.plans.common import Inputs, seeded_store
 from tickvault.schemas import BARS, KINDS, TICKS, SeriesKind
 from tickvault.store import MarketStore, SeriesStore

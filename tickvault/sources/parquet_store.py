@@ -203,15 +203,3 @@ def distinct_partitions(df: DataFrame) -> list[tuple[int, date]]:
     """
     return [(r[0], r[1]) for r in df.select(BUCKET, PERIOD).distinct().collect()]
 
-
-def partition_filter(pairs: list[tuple[int, date]]):
-    """A literal predicate selecting exactly ``pairs``, for static pruning."""
-    if not pairs:
-        return F.lit(False)
-    buckets = sorted({b for b, _ in pairs})
-    periods = sorted({p for _, p in pairs})
-    pred = F.col(BUCKET).isin(buckets) & F.col(PERIOD).isin(periods)
-    if len(buckets) * len(periods) == len(pairs):
-        return pred
-    keys = sorted(f"{b}|{p.isoformat()}" for b, p in pairs)
-    return pred & F.concat_ws("|", F.col(BUCKET).cast("string"), F.col(PERIOD).cast("string")).isin(keys)

@@ -37,7 +37,6 @@ from tickvault.sources.parquet_store import (
     FeedQuarantine,
     OverviewTable,
     distinct_partitions,
-    partition_filter,
 )
 from tickvault.sources.workspace import Staging, path_exists
 
