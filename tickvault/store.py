@@ -85,7 +85,10 @@ class SeriesStore:
             *self.kind.column_names, *[F.lit(None).cast("bigint").alias(c) for c in VERSION_COLUMNS]
         )
         laid = self.layout.with_partition_columns(self.kind, versioned)
-        tasks = self._write_tasks(0, int(self.spark.conf.get("spark.sql.shuffle.partitions", "200")), input_bytes=estimated_bytes(rows))
+        # The partitions an import fills are not known up front: one task per
+        # core at least, more as the input grows.
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = self._write_tasks(0, cores, input_bytes=estimated_bytes(rows))
         self.data.write_partitions(laid.repartitionByRange(tasks, *self.layout.sort_columns(self.kind)))
         if overview is not None:
             self.overview.replace(overview.select(*overview_ops.overview_columns(self.kind)))
