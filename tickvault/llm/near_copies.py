@@ -233,7 +233,7 @@ def _confirmed_links(texts: DataFrame, blocks: DataFrame, shingle_words: int, si
 
     together = F.pmod(F.xxhash64("block"), F.lit(max(1, blocks.count() // BLOCK_ROWS)))
     return (
-        blocks.join(texts, "doc_id")
+        texts.join(blocks.hint("shuffle_hash"), "doc_id")  # blocks grow with the corpus; texts need no sorting
         .groupBy(together.alias("together"))
         .applyInPandas(confirm, "a long, b long")
     )
