@@ -8,7 +8,8 @@ several distinct pages are marked.
 
 A block mostly covered by such runs is boilerplate when it lies outside the
 page's article and a few pages share it.  Inside an article, quotes and reprints
-are content, so there a run must stand on most pages of the host.
+are content, so there a run must stand on most pages of the host, and an article
+that consists mainly of such runs stays whole.
 """
 
 from __future__ import annotations
@@ -170,7 +171,9 @@ def without_boilerplate(pages: list[list[str]], in_article: list[list[bool]]) ->
         if len(distinct) >= SHARED_BY:
             most = max(2 * SHARED_BY, len(distinct) // 2)
             own = spread[firsts[k] : firsts[k + 1]]
-            blocks = [b for b, article, n in zip(blocks, inside, own) if n < (most if article else SHARED_BY)]
+            unique = [b for b, article, n in zip(blocks, inside, own) if n < (most if article else SHARED_BY)]
+            if not any(inside) or 2 * sum(map(len, unique)) >= sum(map(len, blocks)):
+                blocks = unique
         kept.append("\n\n".join(blocks))
     return kept
 
