@@ -16,7 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickvault.llm.tokens import release_encoders
+
 PROFILE_SIZE = 400
+COUNTED_TOGETHER = 256  # texts whose n-grams a task holds before it adds them up
 UNKNOWN = "und"
 _SYMBOL_BITS = 10
 _BOUND = 1  # symbol of a word bound; 0 stands for no letter at all
@@ -100,13 +103,16 @@ def learn_profiles(docs: DataFrame, text_column: str = "text", language_column:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_encoders()
         held: dict[str, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for language, texts in batch.groupby("lang")["text"]:
-                parts = [held.get(language, (np.zeros(0, np.uint32), np.zeros(0, np.int64))), *map(ngrams, texts)]
-                codes, counts = (np.concatenate(x) for x in zip(*parts))
-                codes, where = np.unique(codes, return_inverse=True)
-                held[language] = codes, np.bincount(where, counts, len(codes)).astype(np.int64)
+                for a in range(0, len(texts), COUNTED_TOGETHER):
+                    parts = [held.get(language, (np.zeros(0, np.uint32), np.zeros(0, np.int64)))]
+                    parts += map(ngrams, texts.iloc[a : a + COUNTED_TOGETHER])
+                    codes, counts = (np.concatenate(x) for x in zip(*parts))
+                    codes, where = np.unique(codes, return_inverse=True)
+                    held[language] = codes, np.bincount(where, counts, len(codes)).astype(np.int64)
         for language, (codes, counts) in held.items():
             yield pd.DataFrame({"lang": language, "code": codes.astype(np.int64), "n": counts})
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tickvault.llm.components import connected_components
 from tickvault.llm.shingles import shingle_set, words_of
 from tickvault.llm.staging import staged
+from tickvault.llm.tokens import release_encoders
 
 POSITIONS = 64  # minwise hashes per signature
 TREES = 10
@@ -52,6 +53,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release_encoders()
         for batch in batches:
             rows = []
             for text in batch["text"]:

@@ -110,3 +110,10 @@ def word_encoder(path: str) -> WordEncoder:
 @lru_cache(maxsize=2)
 def span_encoder(path: str) -> SpanEncoder:
     return SpanEncoder(path)
+
+
+def release_encoders() -> None:
+    """Free encoders that earlier jobs left in this worker, for jobs that need
+    the memory themselves."""
+    word_encoder.cache_clear()
+    span_encoder.cache_clear()
