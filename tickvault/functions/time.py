@@ -52,7 +52,8 @@ def from_store_time(ts: Column | str, store_zone: str = "UTC") -> Column:
     and one that never occurs (spring-forward gap) is moved forward.
     """
     utc = wall_to_wall(ts, store_zone, "UTC")
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), utc)
+    parts = [F.date_part(F.lit(p), utc) for p in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")]
+    return F.unix_micros(F.make_timestamp(*parts, F.lit("UTC")))
 
 
 def ntz_literal(value: datetime | str) -> Column:
@@ -68,8 +69,9 @@ def bound_to_store_time(value: datetime | str, store_zone: str = "UTC") -> Colum
     """A range bound in store time.
 
     A naive bound is taken as store time unchanged.  A zone-aware bound (a
-    ``datetime`` with ``tzinfo`` or text with an offset such as
-    ``2024-11-04 09:00:00+08:00``) is an instant and is converted.
+    ``datetime`` with ``tzinfo`` or text with an offset or a zone name, such as
+    ``2024-11-04 09:00:00+08:00`` or ``2024-11-04 09:00:00 Asia/Shanghai``) is an
+    instant and is converted.
     """
     if isinstance(value, datetime):
         if value.tzinfo is None:
@@ -83,5 +85,6 @@ def bound_to_store_time(value: datetime | str, store_zone: str = "UTC") -> Colum
 
 
 def _has_offset(text: str) -> bool:
+    """Whether a time in text form ends in an offset or a zone name."""
     tail = text.strip()[10:]
-    return tail.endswith("Z") or "+" in tail or tail.count("-") > 0
+    return tail.endswith(("Z", "UTC", "GMT")) or any(c in tail for c in "+-/")

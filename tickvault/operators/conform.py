@@ -154,8 +154,7 @@ def conform_frame(
             cols.append(F.col(name).cast(dtype).alias(name))
     if enforce_required:
         cols = [_required(c, name) if name in kind.required else c for c, name in zip(cols, kind.column_names)]
-    extra = [c for c in ("batch_id", "seq") if c in present]
-    return df.select(*[F.col(c).cast("bigint") for c in extra], *cols)
+    return df.select(*[c for c in MESSAGE if c in present], *cols)
 
 
 def _required(column: Column, name: str) -> Column:
@@ -164,10 +163,3 @@ def _required(column: Column, name: str) -> Column:
         .otherwise(column)
         .alias(name)
     )
-
-
-def null_required_counts(df: DataFrame, kind: SeriesKind) -> dict[str, int]:
-    """Count nulls per required column in one aggregate; only non-zero
-    counts are returned."""
-    row = df.agg(*[F.sum(F.col(c).isNull().cast("long")).alias(c) for c in kind.required]).first()
-    return {c: int(row[c]) for c in kind.required if row[c]}

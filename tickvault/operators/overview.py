@@ -73,12 +73,6 @@ def increment(overview: DataFrame, inserted: DataFrame, first_write_stats: DataF
     return updated.unionByName(new_rows.select(*overview_columns(kind)))
 
 
-def first_write_rows(overview: DataFrame, stats_of_touched: DataFrame, kind: SeriesKind) -> DataFrame:
-    """Rows for touched series the overview does not list yet."""
-    series = list(kind.series)
-    return stats_of_touched.join(overview.select(*series), series, "left_anti").select(*overview_columns(kind))
-
-
 def drift_audit(overview: DataFrame, data: DataFrame, kind: SeriesKind) -> DataFrame:
     """Series where the stored overview and the data disagree.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fallback when the session disables automatic broadcasts: 10 MiB.
+# Spark's own limit when the session sets none: 10 MiB.
 _DEFAULT_THRESHOLD = 10 * 1024 * 1024
 
 
@@ -24,7 +24,7 @@ def broadcast_threshold(df: DataFrame) -> int:
             raw, factor = raw[: -len(suffix)], mult
             break
     value = int(float(raw)) * factor
-    return value if value > 0 else _DEFAULT_THRESHOLD
+    return max(value, -1)  # a negative limit turns broadcasts off
 
 
 def row_width(df: DataFrame) -> int:

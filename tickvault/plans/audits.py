@@ -90,13 +90,13 @@ def unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("table_name", "column_name", "code", F.col("rows").cast("bigint").alias("rows"))
 
 
-def tick_feed_key_estimate(spark: SparkSession, folder: str, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct tick keys each series brings in the feed
-    (HyperLogLog++, about 1% standard error)."""
+def tick_feed_key_estimate(spark: SparkSession, folder: str, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct tick keys each series brings in the feed, from a
+    sketch per series that is exact for small series and about 1% off for large."""
     feed = Inputs(spark, folder)["tick_feed"]
     valid = feed.where(F.col("symbol").isNotNull() & F.col("exchange").isNotNull() & F.col("datetime").isNotNull())
     return valid.groupBy("symbol", "exchange").agg(
-        F.approx_count_distinct("datetime", relative_error).cast("double").alias("est_keys")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.unix_micros("datetime"), sketch_bits)).cast("double").alias("est_keys")
     )
 
 

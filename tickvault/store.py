@@ -79,8 +79,16 @@ class SeriesStore:
 
     def import_rows(self, rows: DataFrame, overview: DataFrame | None = None) -> None:
         """Bulk-load rows (already in stored columns and store time) and,
-        optionally, an overview table as it is, without recounting."""
-        conformed = conform_ops.conform_frame(rows, self.kind, self.store.zone)
+        optionally, an overview table as it is, without recounting.
+
+        One row is stored per key.  A store that holds data already keeps it: the
+        rows are then saved like any others, and the overview is recounted instead
+        of replaced.
+        """
+        if not self.data.read().isEmpty():
+            self.save(rows)
+            return
+        conformed = conform_ops.conform_frame(rows, self.kind, self.store.zone).dropDuplicates(list(self.kind.key))
         versioned = conformed.select(
             *self.kind.column_names, *[F.lit(None).cast("bigint").alias(c) for c in VERSION_COLUMNS]
         )
@@ -88,7 +96,7 @@ class SeriesStore:
         # The partitions an import fills are not known up front: one task per
         # core at least, more as the input grows.
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = self._write_tasks(0, cores, input_bytes=estimated_bytes(rows))
+        tasks = self._write_tasks(rows.count(), cores)
         self.data.write_partitions(laid.repartitionByRange(tasks, *self.layout.sort_columns(self.kind)))
         if overview is not None:
             self.overview.replace(overview.select(*overview_ops.overview_columns(self.kind)))
@@ -180,8 +188,11 @@ class SeriesStore:
         ``order_column`` wins (any if not given).  The save always replaces
         stored rows of its keys, whatever wrote them.
         """
-        order = F.col(order_column).cast("bigint") if order_column else F.monotonically_increasing_id()
+        order = F.col(order_column) if order_column else F.monotonically_increasing_id()
         conformed = conform_ops.conform_frame(rows.withColumn("seq", order), self.kind, self.store.zone)
+        if order_column:  # of any type that can be ordered; nulls come first
+            last = F.max_by(F.struct(*self.kind.column_names), F.struct("seq")).alias("last")
+            conformed = conformed.groupBy(*self.kind.key).agg(last).select("last.*", F.lit(0).cast("bigint").alias("seq"))
         batch = conformed.select(F.lit(None).cast("bigint").alias("batch_id"), "seq", *self.kind.column_names)
         return self._upsert(batch, stream=stream)
 
