@@ -17,7 +17,7 @@ from tickvault.sources.workspace import new_run_folder
 def staged(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet to shared storage and return a reader of it."""
     path = new_run_folder(df.sparkSession, label)
-    df.write.mode("error").partitionBy(*partition_by).parquet(path)
+    df.write.mode("error").option("compression", "zstd").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
