@@ -52,6 +52,12 @@ JOBS = [
     (maintenance.bar_overview_after_deletes, "bar_overview_left_after_deletes"),
     (maintenance.tick_overview_after_deletes, "tick_overview_left_after_deletes"),
     (maintenance.bar_series_reimport, "bars_reimported"),
+    (maintenance.tick_series_reimport, "ticks_reimported"),
+    (maintenance.bar_overview_after_reimport, "bar_overview_reimported"),
+    (saves.bar_split_adjustment, "bars_split_adjusted"),
+    (saves.tick_history_import, "ticks_with_history"),
+    (saves.minute_bars_save_from_ticks, "bars_with_built_minutes"),
+    (audits.bar_backfill_plan, "bar_history_holes"),
     (maintenance.bar_overview_list, "bar_overview_listed"),
     (maintenance.tick_overview_list, "tick_overview_listed"),
     (maintenance.bar_overview_rebuild, "bar_series_summary"),

@@ -1,11 +1,18 @@
-"""Imports into filled stores, write order of any type, and session-independent times."""
+"""Imports into filled stores, write order, feed positions, cut-off overview writes,
+and times that do not depend on the session."""
 
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tickvault import MarketStore
 from tickvault.functions.time import bound_to_store_time, from_store_time
 from tickvault.operators.sizing import fits_broadcast
+from tickvault.plans.maintenance import migrate_store_zone
+from tickvault.schemas import BARS
+from tickvault.sources.workspace import new_run_folder
 
 
 def bars(spark, *rows):
@@ -61,3 +68,75 @@ def test_broadcasts_can_be_turned_off(spark):
         assert not fits_broadcast(spark.range(3))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def message(spark, batch, price):
+    """A made-up feed batch of one bar."""
+    row = bars(spark, ("AAA", price, 0.0)).withColumns(
+        {
+            "batch_id": F.lit(batch),
+            "seq": F.lit(1),
+            "datetime": F.timestamp_seconds(F.lit(1730710800)),
+            "received_at": F.timestamp_seconds(F.lit(1730710801)),
+            **{c: F.lit(1.0) for c in ("volume", "turnover", "open_interest", "open_price", "high_price", "low_price")},
+        }
+    )
+    return row.select(*[F.col(f.name).cast(f.dataType) for f in BARS.feed_schema.fields])
+
+
+@pytest.fixture()
+def venues(spark):
+    return spark.createDataFrame([("ALPX",)], "exchange string")
+
+
+@pytest.fixture()
+def periods(spark):
+    return spark.createDataFrame([("1h",)], "interval string")
+
+
+def test_a_replayed_message_does_not_undo_a_correction(spark, store, venues, periods):
+    store.bars.save_feed(message(spark, 5, 10.0), venues, periods)
+    store.bars.save(bars(spark, ("AAA", 11.0, 0.0)))
+    store.bars.save_feed(message(spark, 5, 10.0), venues, periods)
+    assert stored(store) == [("AAA", 11.0)]
+    store.bars.save_feed(message(spark, 6, 12.0), venues, periods)
+    assert stored(store) == [("AAA", 12.0)]
+
+
+def test_a_migration_keeps_feed_positions(spark, store, venues, periods):
+    store.bars.save_feed(message(spark, 5, 10.0), venues, periods)
+    target = MarketStore.create(spark, new_run_folder(spark, "moved"), zone="America/New_York")
+    migrate_store_zone(store, target)
+    target.bars.save_feed(message(spark, 4, 9.0), venues, periods)
+    assert stored(target) == [("AAA", 10.0)]
+
+
+def test_a_store_remembers_its_zone(spark, venues, periods):
+    root = new_run_folder(spark, "new-york")
+    MarketStore.create(spark, root, zone="America/New_York").bars.save_feed(message(spark, 1, 1.0), venues, periods)
+    again = MarketStore.create(spark, root)
+    assert again.zone == "America/New_York"
+    listed = again.bars.list_overview().first()
+    assert listed.start == datetime(2024, 11, 4, 4)
+    assert again.bars.list_overview(instants=True).select(F.unix_seconds("start")).first()[0] == 1730710800
+    with pytest.raises(ValueError):
+        MarketStore.create(spark, root, zone="UTC")
+
+
+def test_a_cut_off_overview_write_loses_no_series(spark, store):
+    store.bars.save(bars(spark, ("AAA", 1.0, 0.0)))
+    broken = store.bars.read_overview().withColumn("count", F.raise_error(F.lit("made-up loss")).cast("long"))
+    with pytest.raises(PySparkException):
+        store.bars.overview.replace(broken)
+    assert [r.symbol for r in store.bars.read_overview().collect()] == ["AAA"]
+    store.bars.save(bars(spark, ("BBB", 2.0, 0.0)))
+    assert sorted(r.symbol for r in store.bars.read_overview().collect()) == ["AAA", "BBB"]
+
+
+def test_a_save_refuses_unknown_codes(spark, store, venues, periods):
+    rows = bars(spark, ("AAA", 1.0, 0.0))
+    with pytest.raises(ValueError):
+        store.bars.save(rows.withColumn("exchange", F.lit("alpx")), venues=venues, periods=periods)
+    assert stored(store) == []
+    store.bars.save(rows, venues=venues, periods=periods)
+    assert stored(store) == [("AAA", 1.0)]

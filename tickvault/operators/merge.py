@@ -48,7 +48,7 @@ def latest_per_key(conformed: DataFrame, kind: SeriesKind, with_versions: bool =
 
 def classify_incoming(incoming: DataFrame, stored_versions: DataFrame, kind: SeriesKind, incoming_rows: int | None = None) -> DataFrame:
     """Add ``status`` (``inserted``, ``replaced`` or ``stale``) to each
-    incoming winner.
+    incoming winner, and the feed position of the stored row it meets.
 
     ``stored_versions`` holds the key and version columns of the stored rows
     that could clash (those in the partitions ``incoming`` touches).  The
@@ -65,7 +65,7 @@ def classify_incoming(incoming: DataFrame, stored_versions: DataFrame, kind: Ser
     matched = (
         stored_versions.select(*key, wb, ws)
         .join(probe, key)
-        .select(*key, F.lit(True).alias("__hit"), F.coalesce(stale, F.lit(False)).alias("__stale"))
+        .select(*key, wb, ws, F.lit(True).alias("__hit"), F.coalesce(stale, F.lit(False)).alias("__stale"))
     )
     return (
         incoming.join(matched, key, "left")

@@ -1,19 +1,21 @@
 """Read-only jobs over the stored tables and feeds: overview drift, row
-counts, the series catalogue, unknown codes, key estimates, time zone checks.
+counts, the series catalogue, unknown codes, key estimates, time zone checks,
+holes in the history.
 
-These run directly on the exported tables; each is a handful of aggregates
+All but the last run directly on the exported tables; each is a handful of aggregates
 and joins, with partial aggregation before every shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.codes import unknown_code_rows
 from tickvault.functions.time import from_store_time, to_store_time, wall_to_wall
 from tickvault.operators import overview as overview_ops
 from tickvault.plans.common import Inputs
+from tickvault.plans.saves import saved_store
 from tickvault.schemas import BARS, TICKS, SeriesKind
 
 NEW_YORK = "America/New_York"
@@ -145,3 +147,37 @@ def store_zone_collisions(spark: SparkSession, folder: str, zone: str = NEW_YORK
             )
         )
     return parts[0].unionByName(parts[1])
+
+
+def missing_bars(bars: DataFrame) -> DataFrame:
+    """Holes in the history of each series: runs of times at which other series
+    of its exchange and interval have bars and it has none.
+
+    Times are numbered once per exchange and interval; a series then misses
+    whatever its own neighbouring bars skip, so no missing row is ever made.
+    """
+    market, series = Window.partitionBy("exchange", "interval").orderBy("datetime"), list(BARS.series)
+    times = bars.select("exchange", "interval", "datetime").distinct()
+    times = times.select(
+        "*",
+        F.row_number().over(market).alias("n"),
+        F.lag("datetime").over(market).alias("before"),
+        F.lead("datetime").over(market).alias("after"),
+    )
+    own = Window.partitionBy(*series).orderBy("datetime")
+    return (
+        bars.select(*series, "datetime")
+        .join(times, ["exchange", "interval", "datetime"])
+        .select(
+            *series,
+            F.lag("after").over(own).alias("gap_start"),
+            F.col("before").alias("gap_end"),
+            (F.col("n") - F.lag("n").over(own) - 1).cast("bigint").alias("missing"),
+        )
+        .where("missing > 0")
+    )
+
+
+def bar_backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The holes in the stored bar history after the feed was saved."""
+    return missing_bars(saved_store(spark, folder, BARS).bars.rows())

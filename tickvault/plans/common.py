@@ -29,26 +29,40 @@ class Inputs:
         return self["bar_periods"] if "interval" in kind.series else None
 
 
-def seeded_store(
+def empty_store(
     spark: SparkSession,
     folder: str,
     kinds: tuple[str, ...] = ("bar", "tick"),
-    with_overview: bool = True,
     root: str | None = None,
     zone: str = "UTC",
     layout: Layout | None = None,
 ) -> MarketStore:
-    """A new store holding the data (and, optionally, the overview) tables of
-    an export folder, imported as they are.
+    """A new store without rows, laid out for the data and feed tables of an
+    export folder.
 
     Without ``root`` the store is made in a fresh folder under the session's
     shared checkpoint folder.
     """
-    inputs = Inputs(spark, folder)
     if layout is None:
         names = [KINDS[k].data_table for k in kinds] + [KINDS[k].feed_table for k in kinds]
         layout = Layout.sized_for(sum(folder_bytes(spark, table_path(folder, n)) for n in names))
-    store = MarketStore.create(spark, root or new_run_folder(spark, "store"), zone=zone, layout=layout)
+    return MarketStore.create(spark, root or new_run_folder(spark, "store"), zone=zone, layout=layout)
+
+
+def seeded_store(
+    spark: SparkSession,
+    folder: str,
+    kinds: tuple[str, ...] = ("bar", "tick"),
+    with_overview: bool = True,
+    root: str | None = None,
+    zone: str = "UTC",
+    layout: Layout | None = None,
+) -> MarketStore:
+    """A new store holding the data (and, optionally, the overview) tables of
+    an export folder, imported as they are into an :func:`empty_store`.
+    """
+    inputs = Inputs(spark, folder)
+    store = empty_store(spark, folder, kinds, root, zone, layout)
     for name in kinds:
         kind = KINDS[name]
         overview = inputs[kind.overview_table] if with_overview else None

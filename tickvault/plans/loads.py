@@ -56,6 +56,21 @@ def bar_range_load_many(spark: SparkSession, folder: str) -> DataFrame:
     return store.bars.load_many(_requests(spark, folder, BARS))
 
 
+def bar_range_load_many_zone_aware(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar range request whose bounds are wall-clock times of a named zone
+    (store time where the zone is null), answered in one pass."""
+
+    def bound(name: str):
+        return F.coalesce(F.convert_timezone(F.col("zone"), F.lit("UTC"), F.col(name)), F.col(name))
+
+    requests = Inputs(spark, folder)["zoned_range_requests"].where(F.col("kind") == F.lit(BARS.name))
+    requests = requests.select(
+        "request_id", *BARS.series, bound("start_local").alias("start_dt"), bound("end_local").alias("end_dt")
+    )
+    store = seeded_store(spark, folder, kinds=("bar",), with_overview=False)
+    return store.bars.load_many(requests, instants=True)
+
+
 def tick_range_load_many(spark: SparkSession, folder: str) -> DataFrame:
     """Every tick range request answered in one pass."""
     store = seeded_store(spark, folder, kinds=("tick",), with_overview=False)

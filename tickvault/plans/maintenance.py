@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.plans.common import Inputs, seeded_store
-from tickvault.schemas import BARS, KINDS, TICKS, SeriesKind
+from tickvault.plans.common import Inputs, empty_store, seeded_store
+from tickvault.operators.conform import MESSAGE
+from tickvault.schemas import BARS, KINDS, TICKS, VERSION_COLUMNS, SeriesKind
+from tickvault.sources.workspace import new_run_folder
 from tickvault.store import MarketStore, SeriesStore
 
 
@@ -49,12 +51,26 @@ def tick_overview_after_deletes(spark: SparkSession, folder: str) -> DataFrame:
     return _deleted_store(spark, folder, TICKS)[0].read_overview()
 
 
+def _reimported(spark: SparkSession, folder: str, kind: SeriesKind) -> SeriesStore:
+    inputs = Inputs(spark, folder)
+    store, _ = _deleted_store(spark, folder, kind)
+    store.save_feed(inputs.feed(kind), inputs["venues"], inputs.periods_for(kind))
+    return store
+
+
 def bar_series_reimport(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the named bar series, then save the bar feed over what is left."""
-    inputs = Inputs(spark, folder)
-    bars, _ = _deleted_store(spark, folder, BARS)
-    bars.save_feed(inputs["bar_feed"], inputs["venues"], inputs["bar_periods"])
-    return bars.rows()
+    return _reimported(spark, folder, BARS).rows()
+
+
+def tick_series_reimport(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the named tick series, then save the tick feed over what is left."""
+    return _reimported(spark, folder, TICKS).rows()
+
+
+def bar_overview_after_reimport(spark: SparkSession, folder: str) -> DataFrame:
+    """The bar overview after the named series were deleted and the feed saved."""
+    return _reimported(spark, folder, BARS).read_overview()
 
 
 # ------------------------------------------------------------------ overviews
@@ -118,10 +134,24 @@ def store_maintenance_run(spark: SparkSession, folder: str) -> DataFrame:
     return combined_overviews(store)
 
 
+def local_zone_store_overview(spark: SparkSession, folder: str, zone: str = "America/New_York") -> DataFrame:
+    """Fill a store kept in ``zone`` time from both feeds, open it again, and list
+    its series with zone-aware start and end times."""
+    inputs = Inputs(spark, folder)
+    store = empty_store(spark, folder, zone=zone)
+    for kind in KINDS.values():
+        store.of(kind).save_feed(inputs.feed(kind), inputs["venues"], inputs.periods_for(kind))
+    store = MarketStore.create(spark, store.root)
+    bars, ticks = (store.of(k).list_overview(instants=True).withColumn("kind", F.lit(k)) for k in ("bar", "tick"))
+    columns = ["kind", *BARS.series, "count", "start", "end"]
+    return bars.select(*columns).unionByName(ticks.withColumn("interval", F.lit(None).cast("string")).select(*columns))
+
+
 # ------------------------------------------------------------- zone migration
 def migrate_store_zone(source: MarketStore, target: MarketStore) -> None:
     """Copy every bar and tick of ``source`` into ``target``, re-keyed from
-    the source zone to the target's, and rebuild both overviews there.
+    the source zone to the target's with its feed position, and rebuild both
+    overviews there.
 
     Keys that meet in a repeated fall-back hour merge; the row of the later
     source time wins, as a chronological feed into the target would leave it.
@@ -131,24 +161,23 @@ def migrate_store_zone(source: MarketStore, target: MarketStore) -> None:
 
     for name in ("bar", "tick"):
         kind = KINDS[name]
-        rows = source.of(name).rows()
+        rows = source.of(name).data.read()
         moved = rows.select(
             F.lit(None).cast("bigint").alias("batch_id"),
             from_store_time(F.col("datetime"), source.zone).alias("seq"),
             *[
                 wall_to_wall(F.col(c), source.zone, target.zone).alias(c) if c == "datetime" else F.col(c)
-                for c in kind.column_names
+                for c in (*kind.column_names, *VERSION_COLUMNS)
             ],
         )
-        winners = latest_per_key(moved, kind).drop("batch_id", "seq")
+        winners = latest_per_key(moved, kind).drop(*MESSAGE)
+        winners = winners.withColumnsRenamed(dict(zip(VERSION_COLUMNS, MESSAGE)))
         target.of(name).import_rows(winners)
         target.of(name).rebuild_overview()
 
 
 def store_zone_migration(spark: SparkSession, folder: str, zone: str = "America/New_York") -> DataFrame:
     """Move a UTC store to ``zone``; the repaired overviews of both kinds."""
-    from tickvault.sources.workspace import new_run_folder
-
     source = seeded_store(spark, folder)
     target = MarketStore.create(spark, new_run_folder(spark, "store"), zone=zone, layout=source.layout)
     migrate_store_zone(source, target)

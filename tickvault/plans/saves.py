@@ -7,13 +7,14 @@ frame read afresh from the written store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.operators import conform as conform_ops
 from tickvault.operators import merge as merge_ops
 from tickvault.operators import overview as overview_ops
-from tickvault.plans.common import Inputs, seeded_store
+from tickvault.operators.sizing import checked_broadcast
+from tickvault.plans.common import Inputs, empty_store, seeded_store
 from tickvault.schemas import BARS, TICKS, SeriesKind
 from tickvault.store import MarketStore
 
@@ -200,3 +201,76 @@ def bar_reference_overview_replay(spark: SparkSession, folder: str) -> DataFrame
 def tick_reference_overview_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The tick overview a row-by-row store keeps for streaming saves."""
     return _legacy_replay(spark, folder, TICKS, stream=True)
+
+
+# -------------------------------------------------------------- saves by hand
+def bar_split_adjustment(
+    spark: SparkSession,
+    folder: str,
+    symbol: str = "000001",
+    exchange: str = "ALPX",
+    split_at: str = "2024-11-06 00:00:00",
+    ratio: float = 2.0,
+) -> DataFrame:
+    """Save the bar feed, adjust one stock's earlier bars for a share split, and
+    deliver the whole feed again, which must not undo the adjustment."""
+    inputs = Inputs(spark, folder)
+    bars = saved_store(spark, folder, BARS).bars
+    before = (F.col("symbol") == symbol) & (F.col("exchange") == exchange) & (F.col("datetime") < F.lit(split_at).cast("timestamp_ntz"))
+    prices = {c: F.col(c) / ratio for c in ("open_price", "high_price", "low_price", "close_price")}
+    adjusted = bars.rows().where(before).withColumns({**prices, "volume": F.col("volume") * ratio})
+    bars.save(adjusted, venues=inputs["venues"], periods=inputs["bar_periods"])
+    bars.save_feed(inputs["bar_feed"], inputs["venues"], inputs["bar_periods"])
+    return bars.rows()
+
+
+def tick_history_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the tick feed into an empty store, then import an older store's ticks
+    over it; series of unknown exchanges are left out."""
+    inputs = Inputs(spark, folder)
+    ticks = empty_store(spark, folder, kinds=("tick",)).ticks
+    ticks.save_feed(inputs["tick_feed"], inputs["venues"])
+    known = checked_broadcast(inputs["venues"].select("exchange").distinct())
+    ticks.import_rows(inputs["tick_data"].join(known, "exchange", "left_semi"))
+    return ticks.rows()
+
+
+def minute_bars(ticks: DataFrame) -> DataFrame:
+    """One-minute bars of ticks whose volume and turnover add up over each date.
+
+    The minutes are aggregated before anything is ordered, so a window holds the
+    minutes of one series and date, never its ticks.
+    """
+    last = F.max_by(F.struct("last_price", "open_interest", "volume", "turnover"), "datetime").alias("last")
+    minutes = ticks.groupBy("symbol", "exchange", F.date_trunc("minute", "datetime").cast("timestamp_ntz").alias("datetime")).agg(
+        F.min_by("last_price", "datetime").alias("open_price"),
+        F.max("last_price").alias("high_price"),
+        F.min("last_price").alias("low_price"),
+        last,
+    )
+    earlier = Window.partitionBy("symbol", "exchange", F.to_date("datetime")).orderBy("datetime")
+
+    def traded(name: str):
+        total = F.col(f"last.{name}")
+        return F.greatest(total - F.coalesce(F.lag(total).over(earlier), F.lit(0.0)), F.lit(0.0)).alias(name)
+
+    return minutes.select(
+        "symbol",
+        "exchange",
+        "datetime",
+        F.lit("1m").alias("interval"),
+        traded("volume"),
+        traded("turnover"),
+        "last.open_interest",
+        "open_price",
+        "high_price",
+        "low_price",
+        F.col("last.last_price").alias("close_price"),
+    )
+
+
+def minute_bars_save_from_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Build one-minute bars from the stored ticks and save them over the bars."""
+    bars = seeded_store(spark, folder, kinds=("bar",)).bars
+    bars.save(minute_bars(Inputs(spark, folder)["tick_data"]))
+    return bars.rows()

@@ -217,6 +217,19 @@ RANGE_REQUESTS_SCHEMA = StructType(
     ]
 )
 
+ZONED_RANGE_REQUESTS_SCHEMA = StructType(
+    [
+        StructField("request_id", LONG, True),
+        StructField("kind", STRING, True),
+        StructField("symbol", STRING, True),
+        StructField("exchange", STRING, True),
+        StructField("interval", STRING, True),
+        StructField("zone", STRING, True),
+        StructField("start_local", NTZ, True),
+        StructField("end_local", NTZ, True),
+    ]
+)
+
 SERIES_DELETES_SCHEMA = StructType(
     [
         StructField("delete_id", LONG, True),
@@ -239,5 +252,6 @@ INPUT_SCHEMAS = {
     "venues": VENUES_SCHEMA,
     "bar_periods": BAR_PERIODS_SCHEMA,
     "range_requests": RANGE_REQUESTS_SCHEMA,
+    "zoned_range_requests": ZONED_RANGE_REQUESTS_SCHEMA,
     "series_deletes": SERIES_DELETES_SCHEMA,
 }

@@ -46,17 +46,18 @@ class Layout:
         buckets = min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
         return cls(buckets=buckets, **grains)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Record the layout in the store, as a one-row JSON table."""
-        values = asdict(self)
+    def save(self, spark: SparkSession, path: str, zone: str) -> None:
+        """Record the layout and the store zone, as a one-row JSON table."""
+        values = {**asdict(self), "zone": zone}
         spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()]).coalesce(1).write.mode(
             "error"
         ).json(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Layout":
-        row = spark.read.schema("buckets int, bar_grain string, tick_grain string").json(path).first()
-        return cls(buckets=int(row["buckets"]), bar_grain=row["bar_grain"], tick_grain=row["tick_grain"])
+    def load(cls, spark: SparkSession, path: str) -> tuple["Layout", str]:
+        """The recorded layout and store zone."""
+        row = spark.read.schema("buckets int, bar_grain string, tick_grain string, zone string").json(path).first()
+        return cls(int(row["buckets"]), row["bar_grain"], row["tick_grain"]), row["zone"] or "UTC"
 
     def grain(self, kind: SeriesKind) -> str:
         return self.bar_grain if kind.name == "bar" else self.tick_grain

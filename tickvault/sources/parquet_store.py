@@ -6,9 +6,9 @@ written frame are replaced and all others are left alone.  Spark stages the new
 files and swaps them in at job commit, so a task or executor lost during the
 write is simply retried against the old files, which stay readable until then.
 
-An overview table is one small file set replaced as a whole.  Its new content
-is always staged first, because a path cannot be overwritten while the frame
-being written still reads from it.
+An overview table is replaced as a whole.  Each new content is a folder of its
+own, and readers take the newest complete one, so a write that is cut off leaves
+the former overview in place.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickvault.schemas import BUCKET, PERIOD, VERSION_COLUMNS, SeriesKind
 from tickvault.sources.layout import Layout
-from tickvault.sources.workspace import _hadoop_fs, path_exists
+from tickvault.sources.workspace import _delete_path, _hadoop_fs, path_exists
 
 # Upper bound on rows per written file, so a hot partition splits into
 # several files instead of one very large one.
@@ -141,34 +141,48 @@ class DataTable:
 
 
 class OverviewTable:
-    """A per-series overview: one small Parquet table replaced as a whole."""
+    """A per-series overview: numbered versions of one small Parquet table.
+
+    A version counts once its write has committed.  Versions that this object
+    wrote are removed when a newer one is complete; the last one of an earlier
+    session stays.
+    """
 
     def __init__(self, spark: SparkSession, path: str, kind: SeriesKind):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.kind = kind
+        self._written: list[str] = []
 
     def ensure(self) -> None:
         """Nothing to create: a store without an overview table lists no
         series until its first save writes one."""
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return empty_frame(self.spark, self.kind.overview_schema)
-        return self.spark.read.schema(self.kind.overview_schema).parquet(self.path)
-
-    def replace(self, staged: DataFrame) -> None:
-        """Replace the table with ``staged``, which must not read from it
-        (stage a frame derived from the current overview first).
-
-        The write keeps the partitioning of ``staged``: a staged table is
-        written as its input splits, an aggregate as its post-shuffle
-        partitions, which adaptive execution coalesces to the advisory size.
-        Funnelling it into one file would also pull the final aggregate into
-        one task.
+        for version in reversed(self._versions()):
+            if path_exists(self.spark, f"{version}/_SUCCESS"):
+                return self.spark.read.schema(self.kind.overview_schema).parquet(version)
+        return empty_frame(self.spark, self.kind.overview_schema)
+
+    def _versions(self) -> list[str]:
+        """Folders of all versions, cut-off ones included, oldest first."""
+        fs, root = _hadoop_fs(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        return [f"{self.path}/{name}" for name in sorted(names) if name.startswith("v")]
+
+    def replace(self, fresh: DataFrame) -> None:
+        """Replace the table with ``fresh``, which may read from the current one.
+
+        The write keeps the partitioning of ``fresh``, which adaptive execution
+        coalesces to the advisory size.  Funnelling it into one file would also
+        pull a final aggregate into one task.
         """
-        cols = [*self.kind.series, "count", "start_dt", "end_dt"]
-        staged.select(*cols).write.mode("overwrite").parquet(self.path)
+        last = (self._versions() or ["v0"])[-1].rsplit("/v", 1)[-1].lstrip("v")
+        version = f"{self.path}/v{int(last) + 1:012d}"
+        fresh.select(*self.kind.series, "count", "start_dt", "end_dt").write.mode("error").parquet(version)
+        for older in self._written:
+            _delete_path(self.spark, older)
+        self._written = [version]
 
 
 class FeedQuarantine:

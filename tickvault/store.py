@@ -5,7 +5,7 @@ Layout under the store root::
 
     bar_data/bucket=<b>/period=<month>/part-*.parquet
     tick_data/bucket=<b>/period=<day>/part-*.parquet
-    bar_overview/, tick_overview/          one small table each
+    bar_overview/v<n>/, tick_overview/v<n>/       one small table each, newest n
     quarantine/bar_feed/, quarantine/tick_feed/   rejected feed messages
 
 One writer at a time: partition rewrites and overview replacements are not
@@ -20,10 +20,11 @@ import math
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.functions.time import bound_to_store_time
+from tickvault.functions.codes import unknown_code_rows
+from tickvault.functions.time import bound_to_store_time, from_store_time
 from tickvault.operators import conform as conform_ops
 from tickvault.operators import deletes as delete_ops
 from tickvault.operators import merge as merge_ops
@@ -81,7 +82,8 @@ class SeriesStore:
         """Bulk-load rows (already in stored columns and store time) and,
         optionally, an overview table as it is, without recounting.
 
-        One row is stored per key.  A store that holds data already keeps it: the
+        One row is stored per key.  Columns ``batch_id`` and ``seq``, if given, are
+        the feed positions of the rows.  A store that holds data already keeps it: the
         rows are then saved like any others, and the overview is recounted instead
         of replaced.
         """
@@ -89,8 +91,9 @@ class SeriesStore:
             self.save(rows)
             return
         conformed = conform_ops.conform_frame(rows, self.kind, self.store.zone).dropDuplicates(list(self.kind.key))
+        positions = [F.col(c) if c in conformed.columns else F.lit(None) for c in conform_ops.MESSAGE]
         versioned = conformed.select(
-            *self.kind.column_names, *[F.lit(None).cast("bigint").alias(c) for c in VERSION_COLUMNS]
+            *self.kind.column_names, *[p.cast("bigint").alias(c) for p, c in zip(positions, VERSION_COLUMNS)]
         )
         laid = self.layout.with_partition_columns(self.kind, versioned)
         # The partitions an import fills are not known up front: one task per
@@ -108,14 +111,20 @@ class SeriesStore:
     def read_overview(self) -> DataFrame:
         return self.overview.read()
 
-    def load(self, start: datetime | str, end: datetime | str, **series: str) -> DataFrame:
+    def _instant(self, column: str) -> Column:
+        """The moment at which clocks of the store zone showed ``column``."""
+        return F.timestamp_micros(from_store_time(column, self.store.zone))
+
+    def load(self, start: datetime | str, end: datetime | str, instants: bool = False, **series: str) -> DataFrame:
         """One series over ``[start, end]``, both included, ascending, tagged
         with ``gateway_name``.  Naive bounds are store time; zone-aware
-        bounds are converted first."""
+        bounds are converted first.  With ``instants`` a column ``instant`` gives
+        each row's time as a zone-aware moment."""
         lo = bound_to_store_time(start, self.store.zone)
         hi = bound_to_store_time(end, self.store.zone)
         out = range_ops.load_range(self._range_partitions(series, lo, hi), self.kind, self.layout, series, lo, hi)
-        return out.withColumn("gateway_name", F.lit(GATEWAY_NAME))
+        out = out.withColumn("gateway_name", F.lit(GATEWAY_NAME))
+        return out.withColumn("instant", self._instant("datetime")) if instants else out
 
     def _range_partitions(self, series: dict[str, str], lo, hi) -> DataFrame:
         """The stored partitions a one-series range can touch, found from the
@@ -128,10 +137,11 @@ class SeriesStore:
         ).first()
         return self.data.read_period_range(probe["b"], probe["p0"], probe["p1"])
 
-    def load_many(self, requests: DataFrame) -> DataFrame:
+    def load_many(self, requests: DataFrame, instants: bool = False) -> DataFrame:
         """Answer a table of range requests (``request_id``, series columns,
-        ``start_dt``, ``end_dt``) in one join."""
-        return range_ops.load_many(self.data.read(), requests, self.kind, self.layout)
+        ``start_dt``, ``end_dt``) in one join; ``instants`` as in :meth:`load`."""
+        out = range_ops.load_many(self.data.read(), requests, self.kind, self.layout)
+        return out.withColumn("instant", self._instant("datetime")) if instants else out
 
     def request_counts(self, requests: DataFrame) -> DataFrame:
         return range_ops.request_counts(self.data.read(), requests, self.kind, self.layout)
@@ -165,29 +175,45 @@ class SeriesStore:
         self.overview.replace(overview_ops.series_stats(self.data.read(), self.kind))
         return self.overview.read()
 
-    def list_overview(self) -> DataFrame:
+    def list_overview(self, instants: bool = False) -> DataFrame:
         """The overview as stored, rebuilt first only when it is wholly empty
         while the data is not.  ``start_dt``/``end_dt`` come back as
-        ``start``/``end``."""
+        ``start``/``end``: store time, or zone-aware moments with ``instants``."""
         if self.overview.read().isEmpty() and not self.data.read().isEmpty():
             self.rebuild_overview()
         return self.overview.read().select(
             *self.kind.series,
             "count",
-            F.col("start_dt").alias("start"),
-            F.col("end_dt").alias("end"),
+            (self._instant("start_dt") if instants else F.col("start_dt")).alias("start"),
+            (self._instant("end_dt") if instants else F.col("end_dt")).alias("end"),
         )
 
     # ------------------------------------------------------------------ saves
-    def save(self, rows: DataFrame, stream: bool = False, order_column: str | None = None) -> SaveResult:
+    def save(
+        self,
+        rows: DataFrame,
+        stream: bool = False,
+        order_column: str | None = None,
+        venues: DataFrame | None = None,
+        periods: DataFrame | None = None,
+    ) -> SaveResult:
         """Upsert a frame of bars or ticks.
 
         The frame needs the series columns and ``datetime``; absent value
         columns take their defaults, and a null in a required column fails
         the save before anything is stored.  Among rows with one key the greatest
         ``order_column`` wins (any if not given).  The save always replaces
-        stored rows of its keys, whatever wrote them.
+        stored rows of its keys, whatever wrote them.  A replaced row keeps its
+        feed position, so feed messages that were applied before the save do not
+        undo it when they arrive again.
+
+        With ``venues`` or ``periods``, the known exchange and interval codes, a
+        frame that holds any other code is refused whole.
         """
+        for column, known in (("exchange", venues), ("interval", periods)):
+            if known is not None and column in self.kind.series:
+                if not unknown_code_rows(rows, column, known, column).isEmpty():
+                    raise ValueError(f"the rows hold an unknown {column} code")
         order = F.col(order_column) if order_column else F.monotonically_increasing_id()
         conformed = conform_ops.conform_frame(rows.withColumn("seq", order), self.kind, self.store.zone)
         if order_column:  # of any type that can be ordered; nulls come first
@@ -270,10 +296,13 @@ class SeriesStore:
             write_pairs = sorted({(r[BUCKET], r[PERIOD]) for r in summary if r["status"] != "stale"})
             n_write = result.inserted + result.replaced
             if n_write:
+                by_hand = F.col("batch_id").isNull()  # such a row keeps the position of the one it replaces
                 to_write = classified.where(F.col("status") != "stale").select(
                     *kind.column_names,
-                    F.col("batch_id").alias(VERSION_COLUMNS[0]),
-                    F.col("seq").alias(VERSION_COLUMNS[1]),
+                    *[
+                        F.when(by_hand, F.col(kept)).otherwise(F.col(own)).alias(kept)
+                        for kept, own in zip(VERSION_COLUMNS, conform_ops.MESSAGE)
+                    ],
                     BUCKET,
                     PERIOD,
                 )
@@ -342,7 +371,7 @@ class SeriesStore:
                 fresh = overview_ops.increment(current, inserted, first, kind)
             else:
                 fresh = overview_ops.recount(current, self._stored_in(touched, buckets), touched, kind)
-            self.overview.replace(staging.put(fresh, "overview"))
+            self.overview.replace(fresh)
 
     def _buckets_of(self, series: DataFrame) -> list[int]:
         """The buckets of a frame of series; at most the layout's bucket count."""
@@ -385,7 +414,7 @@ class SeriesStore:
                 self.data.write_partitions(survivors)
             self.data.remove_emptied_partitions([p for p in pairs if p not in kept_pairs])
         fresh = self.overview.read().join(checked_broadcast(targets), series, "left_anti")
-        self.overview.replace(staging.put(fresh, "overview"))
+        self.overview.replace(fresh)
         # The report stays readable after this call: it lives in the staging
         # folder, which is left for the session's checkpoint cleanup.
         return report
@@ -416,23 +445,26 @@ class MarketStore:
         self.ticks = SeriesStore(self, TICKS)
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, zone: str = "UTC", layout: Layout | None = None) -> "MarketStore":
+    def create(cls, spark: SparkSession, root: str, zone: str | None = None, layout: Layout | None = None) -> "MarketStore":
         """Open a store, creating its tables if absent.  Existing data is
         untouched; a new store reads as empty.
 
-        The layout is recorded in the store when it is created and read back
-        whenever it is opened again; a different ``layout`` for an existing
-        store is an error, since its partitions could no longer be found.
+        The layout and the zone (UTC if not given) are recorded in the store when
+        it is created and read back whenever it is opened again.  A different
+        ``layout`` or ``zone`` for an existing store is an error: its partitions
+        could no longer be found, or new rows would get other keys.
         """
         layout_path = f"{root.rstrip('/')}/_layout"
         if path_exists(spark, layout_path):
-            stored = Layout.load(spark, layout_path)
+            stored, stored_zone = Layout.load(spark, layout_path)
             if layout is not None and layout != stored:
                 raise ValueError(f"the store at {root} was created with {stored}, not {layout}")
-            layout = stored
+            if zone not in (None, stored_zone):
+                raise ValueError(f"the store at {root} keeps {stored_zone} time, not {zone}")
+            layout, zone = stored, stored_zone
         else:
-            layout = layout or Layout()
-            layout.save(spark, layout_path)
+            layout, zone = layout or Layout(), zone or "UTC"
+            layout.save(spark, layout_path, zone)
         store = cls(spark, root, zone, layout)
         store.bars.ensure()
         store.ticks.ensure()
