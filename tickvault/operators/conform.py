@@ -93,16 +93,17 @@ def rejected_messages(checked: DataFrame) -> DataFrame:
     )
 
 
-def conform_feed_rows(accepted: DataFrame, kind: SeriesKind, store_zone: str = "UTC") -> DataFrame:
+def conform_feed_rows(accepted: DataFrame, kind: SeriesKind, store_zone: str = "UTC", keep: tuple[str, ...] = ()) -> DataFrame:
     """Project accepted feed rows onto ``batch_id, seq`` and the stored
-    columns, in store time, keeping redelivered messages."""
+    columns, in store time, keeping redelivered messages.  Columns named in
+    ``keep`` come along as they are."""
     cols = [F.col("batch_id").cast("bigint"), F.col("seq").cast("bigint")]
     for name, dtype in kind.columns:
         if name == "datetime":
             cols.append(to_store_time(F.col("datetime"), store_zone).alias("datetime"))
         else:
             cols.append(F.col(name).cast(dtype).alias(name))
-    return accepted.select(*cols)
+    return accepted.select(*cols, *keep)
 
 
 def conform_feed(accepted: DataFrame, kind: SeriesKind, store_zone: str = "UTC") -> DataFrame:

@@ -46,7 +46,13 @@ def latest_per_key(conformed: DataFrame, kind: SeriesKind, with_versions: bool =
     return out.select(*names, *(["versions"] if with_versions else []))
 
 
-def classify_incoming(incoming: DataFrame, stored_versions: DataFrame, kind: SeriesKind, incoming_rows: int | None = None) -> DataFrame:
+def classify_incoming(
+    incoming: DataFrame,
+    stored_versions: DataFrame,
+    kind: SeriesKind,
+    incoming_rows: int | None = None,
+    with_stored: bool = False,
+) -> DataFrame:
     """Add ``status`` (``inserted``, ``replaced`` or ``stale``) to each
     incoming winner, and the feed position of the stored row it meets.
 
@@ -54,18 +60,20 @@ def classify_incoming(incoming: DataFrame, stored_versions: DataFrame, kind: Ser
     that could clash (those in the partitions ``incoming`` touches).  The
     incoming keys are broadcast when their size check passes, so the stored
     side is only scanned, never shuffled; beyond the check both sides are
-    shuffled on the key.
+    shuffled on the key.  With ``with_stored`` the value columns of the stored
+    row come along as the struct ``stored_values``.
     """
     key = list(kind.key)
     probe = checked_broadcast(incoming.select(*key, "batch_id", "seq"), incoming_rows)
     wb, ws = VERSION_COLUMNS
+    held = [F.struct(*kind.value_columns).alias("stored_values")] if with_stored else []
     stale = (F.col(wb).isNotNull()) & (
         (F.col(wb) > F.col("batch_id")) | ((F.col(wb) == F.col("batch_id")) & (F.col(ws) >= F.col("seq")))
     )
     matched = (
-        stored_versions.select(*key, wb, ws)
+        stored_versions.select(*key, wb, ws, *held)
         .join(probe, key)
-        .select(*key, wb, ws, F.lit(True).alias("__hit"), F.coalesce(stale, F.lit(False)).alias("__stale"))
+        .select(*key, wb, ws, *(["stored_values"] if held else []), F.lit(True).alias("__hit"), F.coalesce(stale, F.lit(False)).alias("__stale"))
     )
     return (
         incoming.join(matched, key, "left")

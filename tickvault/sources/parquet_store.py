@@ -203,6 +203,12 @@ class FeedQuarantine:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).dropDuplicates(["batch_id", "seq"])
 
+    def batches(self) -> DataFrame:
+        """The ``batch_id`` of every rejected batch."""
+        if not path_exists(self.spark, self.path):
+            return self.read().select("batch_id")
+        return self.spark.read.schema("batch_id bigint").parquet(self.path).distinct()
+
 
 def empty_frame(spark: SparkSession, schema) -> DataFrame:
     """A typed frame with no rows, built on the JVM side."""

@@ -7,6 +7,7 @@ Layout under the store root::
     tick_data/bucket=<b>/period=<day>/part-*.parquet
     bar_overview/v<n>/, tick_overview/v<n>/       one small table each, newest n
     quarantine/bar_feed/, quarantine/tick_feed/   rejected feed messages
+    feed_log/bar_feed/, feed_log/tick_feed/       what live feeds stored and displaced
 
 One writer at a time: partition rewrites and overview replacements are not
 atomic across partitions or tables, so readers should not run while a write is
@@ -32,6 +33,7 @@ from tickvault.operators import overview as overview_ops
 from tickvault.operators import ranges as range_ops
 from tickvault.operators.sizing import checked_broadcast, estimated_bytes, fits_broadcast
 from tickvault.schemas import BARS, BUCKET, PERIOD, TICKS, VERSION_COLUMNS, SeriesKind
+from tickvault.sources.feed_log import FeedLog
 from tickvault.sources.layout import Layout
 from tickvault.sources.parquet_store import (
     DataTable,
@@ -72,6 +74,7 @@ class SeriesStore:
         self.data = DataTable(self.spark, f"{root}/{kind.data_table}", kind, self.layout)
         self.overview = OverviewTable(self.spark, f"{root}/{kind.overview_table}", kind)
         self.quarantine = FeedQuarantine(self.spark, f"{root}/quarantine/{kind.feed_table}")
+        self.feed_log = FeedLog(self.spark, f"{root}/feed_log/{kind.feed_table}", kind)
 
     # ------------------------------------------------------------------ setup
     def ensure(self) -> None:
@@ -232,23 +235,78 @@ class SeriesStore:
         forces a recount even for a streaming save (the first micro-batch
         after a start, whose earlier attempt may have written data but not
         the overview).
+
+        A stream may bring a batch in several calls.  Once a part of it was
+        rejected, its later parts are too, and the parts stored before are taken
+        back.  An ordinary save holds whole batches and judges them afresh.
         """
         with Staging(self.spark, "feed") as staging:
-            checked = self._checked(feed, venues, periods, staging)
+            before = self.quarantine.batches() if stream else None
+            checked, verdicts = self._checked(feed, venues, periods, staging, before)
             n_rejected = self._quarantine(checked)
-            conformed = conform_ops.conform_feed_rows(conform_ops.accepted_rows(checked), self.kind, self.store.zone)
-            result = self._upsert(conformed, stream=stream and not recount)
+            if stream and n_rejected:
+                self._take_back(verdicts.where("NOT accepted").select("batch_id"))
+            accepted = conform_ops.accepted_rows(checked)
+            conformed = conform_ops.conform_feed_rows(accepted, self.kind, self.store.zone, keep=("received_at",))
+            if stream:
+                conformed = staging.put(conformed, "messages")
+                self.feed_log.append(conformed, displaced=False)
+            result = self._upsert(conformed.drop("received_at"), stream=stream and not recount, logged=stream)
         result.rejected_messages = n_rejected
         return result
 
+    def _take_back(self, rejected: DataFrame) -> None:
+        """Undo what earlier parts of the ``rejected`` feed batches stored.
+
+        Their messages go to the quarantine, and each key returns to what it would
+        hold without them.  Only rows that still are such a message change, so
+        repeating this after a failure is safe.
+        """
+        kind, layout, key = self.kind, self.layout, list(self.kind.key)
+        with Staging(self.spark, "take-back") as staging:
+            messages = staging.put(self.feed_log.messages(rejected), "messages")
+            if messages.isEmpty():
+                return
+            known = self.quarantine.read().select(*conform_ops.MESSAGE)
+            reported = messages.withColumn("reason", F.lit("batch_rejected")).join(known, list(conform_ops.MESSAGE), "left_anti")
+            self.quarantine.append(reported.select(*conform_ops.MESSAGE, "reason", "received_at"))
+
+            own = layout.with_partition_columns(kind, messages.select(*conform_ops.MESSAGE, *kind.column_names).distinct())
+            compared = [*zip(kind.column_names, kind.column_names), *zip(VERSION_COLUMNS, conform_ops.MESSAGE)]
+            same = [F.col(f"stored.{a}").eqNullSafe(F.col(f"own.{b}")) for a, b in compared]
+            stored = self.data.read_partitions(distinct_partitions(own))
+            gone = staging.put(stored.alias("stored").join(own.alias("own"), same, "left_semi").select(*key, BUCKET, PERIOD), "gone")
+            pairs = distinct_partitions(gone)
+            if pairs:
+                heirs = self.feed_log.heirs(gone, self.quarantine.batches())
+                for c, position in zip(VERSION_COLUMNS, conform_ops.MESSAGE):
+                    heirs = heirs.withColumnRenamed(position, c)
+                heirs = staging.put(layout.with_partition_columns(kind, heirs), "heirs")
+                left = self.data.read_partitions(pairs).join(gone.select(*key), key, "left_anti").unionByName(heirs)
+                filled = set(distinct_partitions(left))
+                if filled:
+                    self.data.write_partitions(left)
+                self.data.remove_emptied_partitions([p for p in pairs if p not in filled])
+            touched = staging.put(overview_ops.touched_series(messages, kind), "touched")
+            stored = self._stored_in(touched, self._buckets_of(touched))
+            self.overview.replace(overview_ops.recount(self.overview.read(), stored, touched, kind))
+
     def quarantine_feed(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None = None) -> int:
         """Check a feed and record the messages of its rejected batches in the
         quarantine table without storing anything; returns their number."""
         with Staging(self.spark, "feed") as staging:
-            return self._quarantine(self._checked(feed, venues, periods, staging))
+            return self._quarantine(self._checked(feed, venues, periods, staging)[0])
 
-    def _checked(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None, staging: Staging) -> DataFrame:
-        """The feed with ``reason`` per row and ``accepted`` per batch.
+    def _checked(
+        self,
+        feed: DataFrame,
+        venues: DataFrame,
+        periods: DataFrame | None,
+        staging: Staging,
+        rejected_before: DataFrame | None = None,
+    ) -> tuple[DataFrame, DataFrame]:
+        """The feed with ``reason`` per row and ``accepted`` per batch, and the
+        verdicts alone.  Batches in ``rejected_before`` stay rejected.
 
         The per-batch verdicts (one row per ``batch_id``) are staged, so the
         aggregate over the feed runs once although the quarantine and the
@@ -258,8 +316,13 @@ class SeriesStore:
         safely after an executor loss.
         """
         reasoned = conform_ops.row_reasons(feed, self.kind, venues, periods)
-        verdicts = staging.put(conform_ops.batch_verdicts(reasoned), "verdicts")
-        return reasoned.join(verdicts, "batch_id")
+        verdicts = conform_ops.batch_verdicts(reasoned)
+        if rejected_before is not None:
+            before = rejected_before.select("batch_id", F.lit(True).alias("before"))
+            accepted = F.col("accepted") & F.col("before").isNull()
+            verdicts = verdicts.join(before, "batch_id", "left").select("batch_id", accepted.alias("accepted"))
+        verdicts = staging.put(verdicts, "verdicts")
+        return reasoned.join(verdicts, "batch_id"), verdicts
 
     def _quarantine(self, checked: DataFrame) -> int:
         """Append the rejected messages of a checked feed to the quarantine
@@ -271,7 +334,7 @@ class SeriesStore:
                 self.quarantine.append(rejected)
         return n
 
-    def _upsert(self, conformed: DataFrame, stream: bool) -> SaveResult:
+    def _upsert(self, conformed: DataFrame, stream: bool, logged: bool = False) -> SaveResult:
         kind, layout = self.kind, self.layout
         result = SaveResult()
         with Staging(self.spark, "upsert") as staging:
@@ -284,7 +347,7 @@ class SeriesStore:
             pairs = [(r[BUCKET], r[PERIOD]) for r in per_partition]
             stored = self.data.read_partitions(pairs)
             classified = staging.put(
-                merge_ops.classify_incoming(winners, stored, kind, n_winners), "classified"
+                merge_ops.classify_incoming(winners, stored, kind, n_winners, with_stored=logged), "classified"
             )
             summary = classified.groupBy("status", BUCKET, PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()
             counts: dict[str, int] = {}
@@ -295,6 +358,10 @@ class SeriesStore:
             result.stale = counts.get("stale", 0)
             write_pairs = sorted({(r[BUCKET], r[PERIOD]) for r in summary if r["status"] != "stale"})
             n_write = result.inserted + result.replaced
+            if logged and result.replaced:
+                replaced = classified.where("status = 'replaced'")
+                positions = [F.col(c).alias(p) for c, p in zip(VERSION_COLUMNS, conform_ops.MESSAGE)]
+                self.feed_log.append(replaced.select(*kind.key, *positions, "stored_values.*"), displaced=True)
             if n_write:
                 by_hand = F.col("batch_id").isNull()  # such a row keeps the position of the one it replaces
                 to_write = classified.where(F.col("status") != "stale").select(
@@ -415,6 +482,7 @@ class SeriesStore:
             self.data.remove_emptied_partitions([p for p in pairs if p not in kept_pairs])
         fresh = self.overview.read().join(checked_broadcast(targets), series, "left_anti")
         self.overview.replace(fresh)
+        self.feed_log.forget(targets)
         # The report stays readable after this call: it lives in the staging
         # folder, which is left for the session's checkpoint cleanup.
         return report
