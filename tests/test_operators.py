@@ -127,4 +127,4 @@ def test_layout_partitions_follow_the_key(spark):
     assert rows[0].bucket == rows[1].bucket
     assert all(0 <= r.bucket < 8 for r in rows)
     assert Layout.sized_for(1).buckets == 1
-    assert Layout.sized_for(100 << 40).buckets == 256
+    assert Layout.sized_for(100 << 40).buckets == 2048

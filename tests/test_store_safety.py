@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tickvault import MarketStore
 from tickvault.functions.time import bound_to_store_time, from_store_time
+from tickvault.operators import ranges
 from tickvault.operators.sizing import fits_broadcast
 from tickvault.plans.maintenance import migrate_store_zone
-from tickvault.schemas import BARS
+from tickvault.schemas import BARS, TICKS
+from tickvault.sources.layout import Layout
 from tickvault.sources.workspace import new_run_folder
 
 
@@ -140,3 +142,20 @@ def test_a_save_refuses_unknown_codes(spark, store, venues, periods):
     assert stored(store) == []
     store.bars.save(rows, venues=venues, periods=periods)
     assert stored(store) == [("AAA", 1.0)]
+
+
+def test_an_open_ended_request_expands_to_stored_periods_only(spark):
+    data = spark.sql(
+        "SELECT 'AAA' symbol, 'X' exchange, explode(array(timestamp_ntz'2024-05-01 10:00:00', timestamp_ntz'2024-05-03 12:00:00')) datetime"
+    )
+    data = Layout().with_partition_columns(TICKS, data)
+    requests = spark.sql(
+        "SELECT stack(3, 1L, timestamp_ntz'1970-01-01 00:00:00', timestamp_ntz'2100-01-01 00:00:00',"
+        " 2L, timestamp_ntz'2024-05-03 11:00:00', timestamp_ntz'2024-05-03 13:00:00',"
+        " 3L, timestamp_ntz'2025-01-01 00:00:00', timestamp_ntz'2026-01-01 00:00:00') AS (request_id, start_dt, end_dt),"
+        " 'AAA' symbol, 'X' exchange"
+    )
+    assert ranges.expand_requests(data, requests, TICKS, Layout()).count() == 4
+    counts = ranges.request_counts(data, requests, TICKS, Layout()).orderBy("request_id")
+    assert [tuple(r) for r in counts.collect()] == [(1, 2), (2, 1)]
+    assert ranges.request_counts(data.limit(0), requests, TICKS, Layout()).isEmpty()

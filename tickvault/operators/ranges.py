@@ -45,18 +45,20 @@ def load_range(data: DataFrame, kind: SeriesKind, layout: Layout, values: dict[s
     return data.where(pred).select(*kind.column_names).orderBy("datetime")
 
 
-def expand_requests(requests: DataFrame, kind: SeriesKind, layout: Layout) -> DataFrame:
+def expand_requests(data: DataFrame, requests: DataFrame, kind: SeriesKind, layout: Layout) -> DataFrame:
     """One row per request and partition its range touches.
 
-    Requests with ``start_dt > end_dt`` touch none and drop out.
+    Requests with ``start_dt > end_dt`` touch none and drop out.  An open-ended
+    range is first cut to the periods that ``data`` has.
     """
+    stored = tuple(F.lit(d).cast("date") for d in data.agg(F.min(PERIOD), F.max(PERIOD)).first())
     return requests.where(F.col("start_dt") <= F.col("end_dt")).select(
         "request_id",
         *kind.series,
         "start_dt",
         "end_dt",
         layout.bucket_of(F.col("symbol"), F.col("exchange")).alias(BUCKET),
-        F.explode(layout.series_periods(kind, F.col("start_dt"), F.col("end_dt"))).alias(PERIOD),
+        F.explode(layout.series_periods(kind, F.col("start_dt"), F.col("end_dt"), stored)).alias(PERIOD),
     )
 
 
@@ -66,7 +68,7 @@ def join_requests(data: DataFrame, requests: DataFrame, kind: SeriesKind, layout
     Returns ``request_id`` plus ``columns`` (default: all stored columns).
     """
     columns = columns if columns is not None else kind.column_names
-    expanded = expand_requests(requests, kind, layout)
+    expanded = expand_requests(data, requests, kind, layout)
     req_cols = ["request_id", *kind.series, BUCKET, PERIOD, "start_dt", "end_dt"]
     req = checked_broadcast(
         expanded.select(

@@ -1,7 +1,8 @@
 """Load jobs: single range loads, many loads at once, and read planning.
 
-Loads run against a store, so they read only the partitions their ranges can
-touch.  The parameters of the single loads are those of the jobs' standing
+Single loads run against a store, so they read only the partitions their range can
+touch.  Tables of requests are answered straight from the exported rows in one
+join, without a store.  The parameters of the single loads are those of the jobs' standing
 use: the busiest instrument's hourly bars and ticks over one trading week.
 """
 
@@ -10,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickvault.operators import ranges
 from tickvault.plans.common import Inputs, seeded_store
 from tickvault.plans.saves import saved_store
 from tickvault.schemas import BARS, TICKS, SeriesKind
+from tickvault.sources.layout import Layout
 
 # The instrument and ranges the standing single-load jobs read.
 SYMBOL = "000001"
@@ -50,10 +53,14 @@ def _requests(spark: SparkSession, folder: str, kind: SeriesKind) -> DataFrame:
     return req.select("request_id", *kind.series, "start_dt", "end_dt")
 
 
+def _exported(spark: SparkSession, folder: str, kind: SeriesKind) -> DataFrame:
+    """The exported rows with the partition columns that request joins use."""
+    return Layout().with_partition_columns(kind, Inputs(spark, folder)[kind.data_table])
+
+
 def bar_range_load_many(spark: SparkSession, folder: str) -> DataFrame:
     """Every bar range request answered in one pass."""
-    store = seeded_store(spark, folder, kinds=("bar",), with_overview=False)
-    return store.bars.load_many(_requests(spark, folder, BARS))
+    return ranges.load_many(_exported(spark, folder, BARS), _requests(spark, folder, BARS), BARS, Layout())
 
 
 def bar_range_load_many_zone_aware(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +80,7 @@ def bar_range_load_many_zone_aware(spark: SparkSession, folder: str) -> DataFram
 
 def tick_range_load_many(spark: SparkSession, folder: str) -> DataFrame:
     """Every tick range request answered in one pass."""
-    store = seeded_store(spark, folder, kinds=("tick",), with_overview=False)
-    return store.ticks.load_many(_requests(spark, folder, TICKS))
+    return ranges.load_many(_exported(spark, folder, TICKS), _requests(spark, folder, TICKS), TICKS, Layout())
 
 
 def bar_range_load_many_after_save(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +110,12 @@ def flagship_tick_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def range_request_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many stored rows each range request would return."""
-    store = seeded_store(spark, folder, with_overview=False)
     requests = Inputs(spark, folder)["range_requests"]
-    counts = store.bars.request_counts(_requests(spark, folder, BARS)).unionByName(
-        store.ticks.request_counts(_requests(spark, folder, TICKS))
+    bars, ticks = (
+        ranges.request_counts(_exported(spark, folder, kind), _requests(spark, folder, kind), kind, Layout())
+        for kind in (BARS, TICKS)
     )
+    counts = bars.unionByName(ticks)
     return requests.select("request_id", "kind").join(counts, "request_id", "left").select(
         "request_id", "kind", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )

@@ -29,7 +29,6 @@ from tickvault.schemas import BUCKET, PERIOD, SeriesKind
 # tick partitions over a few years this keeps partitions in the hundreds of
 # megabytes at any volume.
 BYTES_PER_BUCKET = 64 << 30
-MAX_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -41,10 +40,9 @@ class Layout:
     @classmethod
     def sized_for(cls, stored_bytes: int, **grains: str) -> "Layout":
         """A layout for a store expected to hold ``stored_bytes``: the bucket
-        count grows with the volume (a power of two, at most 256)."""
+        count grows with the volume (a power of two)."""
         wanted = max(1, math.ceil(stored_bytes / BYTES_PER_BUCKET))
-        buckets = min(MAX_BUCKETS, 1 << (wanted - 1).bit_length())
-        return cls(buckets=buckets, **grains)
+        return cls(buckets=1 << (wanted - 1).bit_length(), **grains)
 
     def save(self, spark: SparkSession, path: str, zone: str) -> None:
         """Record the layout and the store zone, as a one-row JSON table."""
@@ -99,12 +97,12 @@ class Layout:
             & (F.col(PERIOD) <= self.period_of(kind, end))
         )
 
-    def series_periods(self, kind: SeriesKind, start: Column, end: Column) -> Column:
-        """The array of periods a range ``[start, end]`` touches (empty when
-        ``start > end``)."""
-        first = self.period_of(kind, start)
-        last = self.period_of(kind, end)
+    def series_periods(self, kind: SeriesKind, start: Column, end: Column, stored: tuple[Column, Column]) -> Column:
+        """The array of periods a range ``[start, end]`` touches between the first
+        and the last ``stored`` one (empty when there is none)."""
+        first = F.greatest(self.period_of(kind, start), stored[0])
+        last = F.least(self.period_of(kind, end), stored[1])
         return F.when(
-            start <= end,
+            (start <= end) & (first <= last),
             F.sequence(first, last, F.expr(f"INTERVAL {self.period_step(kind)}")),
         ).otherwise(F.array().cast("array<date>"))
