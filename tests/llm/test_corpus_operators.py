@@ -171,6 +171,19 @@ def test_near_copies_match_all_pairs(spark, documents, no_documents, size, monke
     assert near_copies.near_copies(no_documents).count() == 0
 
 
+def test_near_copies_in_a_large_family_with_a_shared_passage(spark):
+    """Made-up texts: all share a passage and are about 0.65 alike, and each has one real near copy."""
+    rng, passage = np.random.default_rng(11), " ".join(f"p{k}" for k in range(160))
+    texts = {}
+    for k in range(2000):
+        own = [f"x{n}" for n in rng.integers(0, 1 << 40, 42)]
+        texts[k] = f"{passage} {' '.join(own)}"
+        texts[10_000 + k] = f"{passage} {' '.join(own[:-12])} " + " ".join(f"y{n}" for n in rng.integers(0, 1 << 40, 12))
+    table = for_workers(spark.createDataFrame([*texts.items()], "doc_id long, text string"))
+    got = {r.doc_id: r.component_id for r in near_copies.near_copies(table).collect()}
+    assert got == {k: k % 10_000 for k in texts}
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(900, k) for k in range(500, 560)] + [(7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -11,8 +11,11 @@
 4. A cluster too large for one task is cut into blocks, several times and along
    other signature positions each time.  Its most central documents join every
    block and tie the blocks together.
+5. Blocks can part two similar documents of a large cluster.  Its documents that
+   are not all connected by then meet once more by their rarest shingles: two
+   similar documents always share one of those, so none of these pairs is missed.
 
-No step lists all pairs of a group, and no group is gathered whole.
+No group is gathered whole, and documents already connected are not paired.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ BLOCK_ROWS = 512
 LOOSE = 0.18  # a signature may fall this far below the wanted similarity
 CENTRAL = 24  # positions that decide which documents are central
 CUTS = 4
+SLOTS = 1 << 20  # counters that tell common shingles from rare ones
+SLICES = 64
+PREFIX_ROWS = 200_000
 
 _MULTIPLIERS = np.random.default_rng(20240607).integers(1, 1 << 63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNED_SCHEMA = "doc_id long, n_shingles long, words_key binary, signature array<int>"
@@ -241,6 +247,125 @@ def _confirmed_links(texts: DataFrame, blocks: DataFrame, shingle_words: int, si
     )
 
 
+def _commonness(texts: DataFrame, shingle_words: int) -> np.ndarray:
+    """How many shingles of ``texts`` fall into each of ``SLOTS`` slots."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(counts, shingle_set(words_of(text), shingle_words) % np.uint64(SLOTS), 1)
+        if counts.any():
+            yield pd.DataFrame({"slice": range(SLICES), "counts": [part.tobytes() for part in np.split(counts, SLICES)]})
+
+    def add(batch: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(part, np.int64) for part in batch["counts"])
+        return pd.DataFrame({"slice": batch["slice"].iloc[:1], "counts": [total.tobytes()]})
+
+    schema = "slice long, counts binary"
+    slices = texts.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    return np.concatenate([np.frombuffer(row.counts, np.int64) for row in sorted(slices)])
+
+
+def rarest_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a set, rarest first, of which every set that is alike by
+    ``percent`` holds at least one among its own."""
+    order = np.lexsort((shingles, common[shingles % np.uint64(SLOTS)]))
+    return shingles[order[: len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+
+
+def _rare_rows(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rarest shingles of ``texts`` (``doc_id``, ``component``, ``text``), each
+    with its ``place`` in the order of the document's ``n`` shingles."""
+    common = _commonness(texts, shingle_words)
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held, rows = [], 0
+            for k, (doc_id, component, text) in enumerate(batch[["doc_id", "component", "text"]].itertuples(index=False), 1):
+                shingles = shingle_set(words_of(text), shingle_words)
+                rare = rarest_shingles(shingles, common, percent).view(np.int64)
+                held.append((rare, np.arange(1, len(rare) + 1), *(np.full(len(rare), x) for x in (doc_id, component, len(shingles)))))
+                rows += len(rare)
+                if rows >= PREFIX_ROWS or k == len(batch):
+                    yield pd.DataFrame(dict(zip(("shingle", "place", "doc_id", "component", "n"), map(np.concatenate, zip(*held)))))
+                    held, rows = [], 0
+
+    return texts.mapInPandas(choose, "shingle long, place int, doc_id long, component long, n int")
+
+
+def _parted_pairs(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents in different components that share a rare
+    shingle and can still be alike by ``percent``.
+
+    ``a`` has no more shingles than ``b``, so the shared one stands further ahead
+    in ``a``.  The documents of a common shingle are dealt into blocks, and each
+    block meets every other."""
+    shared = (
+        rare.groupBy("shingle")
+        .agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("rows"))
+        .where("first < last")
+        .select("shingle", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts"))
+    )
+    rare = staged(rare.join(staged(shared, "shared-shingles"), "shingle"), "shared-rare-shingles")
+    own, every = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    ahead = F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    a = rare.where(ahead).select("*", own.alias("part_a"), every.alias("part_b")).alias("a")
+    b = rare.select("*", own.alias("part_b"), every.alias("part_a")).alias("b")
+    most = "1 + least(a.n - a.place, b.n - b.place)"  # shingles they can share, if this is the rarest
+    return (
+        a.join(
+            b,
+            F.expr(
+                "a.shingle = b.shingle AND a.part_a = b.part_a AND a.part_b = b.part_b AND a.component <> b.component"
+                " AND (a.n < b.n OR a.n = b.n AND a.doc_id < b.doc_id)"
+                f" AND {100 + percent} * ({most}) >= {percent} * (a.n + b.n)"
+            ),
+        )
+        .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def _parted_links(
+    texts: DataFrame, clusters: DataFrame, confirmed: DataFrame, shingle_words: int, similarity: float
+) -> DataFrame | None:
+    """Links (``a``, ``b``) that blocks of large clusters missed, confirmed on full
+    shingle sets; None if all large clusters are connected."""
+    percent = round(similarity * 100)
+    members = clusters.join(confirmed, clusters.doc_id == confirmed.id, "left").select(
+        "cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    parted = staged(
+        members.groupBy("cluster")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("first"), F.max("component").alias("last"))
+        .where(f"n > {BLOCK_ROWS} AND first < last")
+        .select("cluster"),
+        "parted-clusters",
+    )
+    if parted.isEmpty():
+        return None
+    members = staged(members.join(parted, "cluster").select("doc_id", "component"), "parted-documents")
+    rare = staged(_rare_rows(texts.join(members, "doc_id"), shingle_words, percent), "rare-shingles")
+    pairs = staged(_parted_pairs(rare, percent), "parted-pairs")
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingle_set(words_of(text), shingle_words).view(np.int64) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
+
+    paired = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    known = staged(texts.join(paired, "doc_id").mapInPandas(sets, "doc_id long, shingles array<long>"), "paired-shingles")
+    own, other = (known.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    return (
+        pairs.join(own, "a")
+        .join(other, "b")
+        .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+        .where(f"100 * shared >= {percent} * (size(of_a) + size(of_b) - shared)")
+        .select("a", "b")
+    )
+
+
 def near_copies(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -275,6 +400,9 @@ def near_copies(
     )
     blocks = staged(_blocks(groups, clusters), "blocks")
     confirmed = connected_components(_confirmed_links(texts, blocks, shingle_words, similarity))
+    parted = _parted_links(texts, clusters, confirmed, shingle_words, similarity)
+    if parted is not None:
+        confirmed = connected_components(confirmed.select(F.col("id").alias("a"), F.col("component").alias("b")).union(parted))
     of_words = groups.join(confirmed, groups.doc_id == confirmed.id, "left").select(
         "words_key", F.coalesce("component", "doc_id").alias("component")
     )
