@@ -252,6 +252,20 @@ def test_page_markup():
         pages.page_blocks(odd)
 
 
+def test_templates_of_a_large_host_count_over_all_its_pages(spark, monkeypatch):
+    monkeypatch.setattr(pages, "PAGES_TOGETHER", 8)  # 400 pages are then compared in 50 parts
+    slogan, rare = "the finest shop in town since nineteen hundred and ten", "two pages alone quote this line of nine words"
+    own = {k: f"own text {k} " + " ".join([f"w{k}"] * 9) for k in range(400)}
+    extra = {k: slogan if k % 20 == 0 else rare if k in (1, 2) else "" for k in own}
+    copied = "only copied pages with these many words in them"  # equal pages count as one
+    rows = [(k, f"https://shop.example.com/{k}", f"<div>{extra[k]}</div><div>{own[k]}</div>") for k in own]
+    rows += [(k, f"https://shop.example.com/{k}", f"<div>{copied}</div>") for k in range(400, 440)]
+    table = for_workers(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {r.page_id: r.text for r in pages.main_texts(table).collect()}
+    want = {k: f"{rare}\n\n{text}" if k in (1, 2) else text for k, text in own.items()}
+    assert got == want | {k: copied for k in range(400, 440)}
+
+
 def test_repeated_runs_go_and_unique_text_stays(spark):
     slogan = "the finest shop in town since nineteen hundred and ten"
     rows = [(k, f"https://Shop.example.com/{k}", PAGE.format(body=f"<div>{slogan}</div><div>own text {k} " + f"w{k} " * 9 + "</div>")) for k in range(9)]

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import html as html_entities
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.llm.staging import staged
@@ -28,7 +29,10 @@ from tickvault.llm.staging import staged
 LONG_RUN = 8  # words, a power of two
 PAGES_TOGETHER = 256
 SHARED_BY = 3
-PAGE_SCHEMA = "page_id long, url string, host string, part int, blocks array<string>, in_article array<boolean>"
+PARTS_TOGETHER = 16  # parts of a host whose runs one task adds up
+PAGE_SCHEMA = "page_id long, url string, host string, part int, parts int, blocks array<string>, in_article array<boolean>"
+RUN_SCHEMA = "host string, part int, slice int, runs binary, on_pages binary"
+_MIX = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio, a customary hash multiplier
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)""", re.S)
 _MARK = re.compile(r"""\b(class|id|role|hidden|aria-hidden|style|itemprop)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
@@ -121,12 +125,13 @@ def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
     return kept, [level > 0] * len(kept)
 
 
-def repeated_runs(words: np.ndarray, page: np.ndarray) -> np.ndarray:
+def repeated_runs(words: np.ndarray, page: np.ndarray, on_host: np.ndarray | None = None) -> np.ndarray:
     """For each word on how many distinct pages its most widespread run of
     ``LONG_RUN`` words stands.
 
     ``words`` are the numbered words of all pages in a row and ``page`` their
-    pages.  Suffixes are sorted by doubling up to ``LONG_RUN`` words: any longer
+    pages.  ``on_host`` may tell for the run from each word on how many pages have
+    it when others than these count too.  Suffixes are sorted by doubling up to ``LONG_RUN`` words: any longer
     repetition is a chain of such runs.
     """
     n, rank, length = len(words), words.astype(np.int64), 1
@@ -144,18 +149,55 @@ def repeated_runs(words: np.ndarray, page: np.ndarray) -> np.ndarray:
         new_page = new_run | np.r_[True, page[order[1:]] != page[order[:-1]]]
         run = np.cumsum(new_run) - 1
         on_pages = np.bincount(run, new_page)[run]
+        if on_host is not None:
+            on_pages = np.maximum(on_pages, on_host[order])
         for k in range(LONG_RUN):
             np.maximum.at(shared, order + k, on_pages.astype(np.int64))
     return shared
 
 
-def without_boilerplate(pages: list[list[str]], in_article: list[list[bool]]) -> list[str]:
+def run_hashes(vocabulary: Iterable[str], words: np.ndarray) -> np.ndarray:
+    """A hash of the ``LONG_RUN`` words from each word on, the same in every task."""
+    hashes = np.array([xxhash.xxh3_64_intdigest(w.encode()) for w in vocabulary], np.uint64)[words]
+    hashes, mixed = np.r_[hashes, np.zeros(LONG_RUN, np.uint64)], np.zeros(len(words), np.uint64)
+    for k in range(LONG_RUN):
+        mixed = (mixed ^ hashes[k : k + len(words)]) * _MIX
+        mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def runs_of_part(pages: list[list[str]], counted: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of distinct pages, sorted, and on how many of the
+    ``counted`` pages each stands."""
+    vocabulary: dict[str, int] = {}
+    numbered = [[vocabulary.setdefault(w, len(vocabulary)) for block in blocks for w in block.split()] for blocks in pages]
+    runs, page = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    hashes = run_hashes(vocabulary, np.array([w for own in numbered for w in own], np.int64))
+    for k, end in enumerate(np.cumsum([len(own) for own in numbered])):
+        own = np.unique(hashes[end - len(numbered[k]) : max(end - len(numbered[k]), end - LONG_RUN + 1)])
+        runs.append(own)
+        page.append(np.full(len(own), int(counted[k])))
+    found, which = np.unique(np.concatenate(runs), return_inverse=True)
+    return found, np.bincount(which, np.concatenate(page), len(found)).astype(np.int64)
+
+
+def without_boilerplate(
+    pages: list[list[str]],
+    in_article: list[list[bool]],
+    pages_on_host: int = 0,
+    host_runs: tuple[np.ndarray, np.ndarray] | None = None,
+) -> list[str]:
     """Texts of one host's pages without the blocks that its templates repeat.
-    Pages with the same blocks count as one."""
+    Pages with the same blocks count as one.
+
+    For a part of a host, ``pages_on_host`` is the number of its distinct pages and
+    ``host_runs`` has hashes of runs that other parts share, sorted, with the number
+    of pages they stand on."""
     distinct: dict[tuple[str, ...], int] = {}
     number = [distinct.setdefault(tuple(blocks), len(distinct)) for blocks in pages]
     kept: list[str] = []
-    if len(distinct) >= SHARED_BY:
+    n_pages = max(len(distinct), pages_on_host)
+    if n_pages >= SHARED_BY:
         vocabulary: dict[str, int] = {}
         words, sizes = [], []
         for blocks in distinct:
@@ -164,12 +206,17 @@ def without_boilerplate(pages: list[list[str]], in_article: list[list[bool]]) ->
                 words += own
                 sizes.append(len(own))
         of_page = np.repeat(np.arange(len(distinct)), [sum(len(b.split()) for b in blocks) for blocks in distinct])
-        shared, ends = repeated_runs(np.array(words, np.int64), of_page), np.cumsum(sizes)
+        words, on_host = np.array(words, np.int64), None
+        if host_runs is not None and len(host_runs[0]):
+            hashes = run_hashes(vocabulary, words)
+            at = np.minimum(np.searchsorted(host_runs[0], hashes), len(host_runs[0]) - 1)
+            on_host = np.where(host_runs[0][at] == hashes, host_runs[1][at], 0)
+        shared, ends = repeated_runs(words, of_page, on_host), np.cumsum(sizes)
         spread = [np.median(shared[end - size : end]) if size else 0 for size, end in zip(sizes, ends)]
         firsts = np.cumsum([0, *map(len, distinct)])
     for blocks, inside, k in zip(pages, in_article, number):
-        if len(distinct) >= SHARED_BY:
-            most = max(2 * SHARED_BY, len(distinct) // 2)
+        if n_pages >= SHARED_BY:
+            most = max(2 * SHARED_BY, n_pages // 2)
             own = spread[firsts[k] : firsts[k + 1]]
             unique = [b for b, article, n in zip(blocks, inside, own) if n < (most if article else SHARED_BY)]
             if not any(inside) or 2 * sum(map(len, unique)) >= sum(map(len, blocks)):
@@ -178,36 +225,97 @@ def without_boilerplate(pages: list[list[str]], in_article: list[list[bool]]) ->
     return kept
 
 
+def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
+    """Runs that several parts of a large host share (``RUN_SCHEMA``): for each part
+    its own ones, with the number of distinct pages of the whole host they stand on.
+
+    A page that several parts have counts in the first of them."""
+    places = pages.groupBy("host", "content", "part").agg(F.lit(1).alias("one"))
+    first = staged(places.groupBy("host", "content").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last"), "copied-pages")
+    again = places.join(first, ["host", "content"]).where("part > first").select("host", "content", "part", F.lit(False).alias("counted"))
+
+    def count(batch: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for (host, part), own in batch.groupby(["host", "part"]):
+            own = own.drop_duplicates("content")
+            runs, on_pages = runs_of_part(own["blocks"].map(list).tolist(), own["counted"].tolist())
+            slices = -(-int(own["parts"].iloc[0]) // PARTS_TOGETHER)
+            of_run = runs % np.uint64(slices)
+            for k in range(slices):
+                here = of_run == k
+                found.append((host, part, k, runs[here].tobytes(), on_pages[here].astype(np.int32).tobytes()))
+        return pd.DataFrame(found, columns=["host", "part", "slice", "runs", "on_pages"])
+
+    def add(batch: pd.DataFrame) -> pd.DataFrame:
+        runs = [np.frombuffer(part, np.uint64) for part in batch["runs"]]
+        own = [np.frombuffer(part, np.int32) for part in batch["on_pages"]]
+        which = np.unique(np.concatenate(runs), return_inverse=True)[1]
+        total = np.bincount(which, np.concatenate(own)).astype(np.int32)[which]
+        total = np.split(total, np.cumsum([len(part) for part in runs])[:-1])
+        more = [t > o for t, o in zip(total, own)]
+        return batch.assign(runs=[x[m].tobytes() for x, m in zip(runs, more)], on_pages=[t[m].tobytes() for t, m in zip(total, more)])
+
+    return (
+        pages.join(staged(again, "pages-counted-elsewhere"), ["host", "content", "part"], "left")
+        .select("host", "part", "parts", "content", "blocks", F.coalesce("counted", F.lit(True)).alias("counted"))
+        .groupBy(together.alias("together"))
+        .applyInPandas(count, RUN_SCHEMA)
+        .groupBy("host", "slice")
+        .applyInPandas(add, RUN_SCHEMA)
+    )
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page (``page_id``,
     ``url``, ``html``): its blocks in page order, parted by an empty line.
 
     A null or empty page has an empty text.  Hosts with many pages are compared in
-    parts of about ``PAGES_TOGETHER`` pages, so no task holds a whole large host.
+    parts of about ``PAGES_TOGETHER`` pages, so no task holds a whole large host;
+    repeated runs are counted over all parts.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^(?:[a-zA-Z]+:)?//(?:[^/@]*@)?([^/:?#]+)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     sizes = pages.groupBy("host").count().where(f"count > {PAGES_TOGETHER}")
     large = staged(sizes.select("host", F.ceil(F.col("count") / PAGES_TOGETHER).cast("int").alias("parts")), "large-hosts")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    parts = F.coalesce("parts", F.lit(1))
+    part = F.pmod(F.xxhash64("page_id", "url"), parts).cast("int").alias("part")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             blocks, inside = zip(*map(page_blocks, batch["html"])) if len(batch) else ((), ())
             yield batch.drop(columns="html").assign(blocks=blocks, in_article=inside).astype({"page_id": "Int64"})
 
-    def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, own in batch.groupby(["host", "part"]):
-            texts = without_boilerplate(own["blocks"].map(list).tolist(), own["in_article"].tolist())
+    def compare(batch: pd.DataFrame, runs: pd.DataFrame) -> pd.DataFrame:
+        found, of_part = [], dict(list(runs.groupby(["host", "part"])))
+        for key, own in batch.groupby(["host", "part"]):
+            host_runs = None
+            if key in of_part:
+                hashes = np.frombuffer(b"".join(of_part[key]["runs"]), np.uint64)
+                order = np.argsort(hashes)
+                host_runs = hashes[order], np.frombuffer(b"".join(of_part[key]["on_pages"]), np.int32)[order]
+            texts = without_boilerplate(
+                own["blocks"].map(list).tolist(), own["in_article"].tolist(), int(own["on_host"].iloc[0]), host_runs
+            )
             found.append(own[["page_id", "url"]].assign(text=texts))
+        if not found:
+            return pd.DataFrame({"page_id": pd.Series(dtype="Int64"), "url": [], "text": []})
         return pd.concat(found).astype({"page_id": "Int64"})
 
     together = F.pmod(F.xxhash64("host", "part"), F.lit(1 + pages.count() // PAGES_TOGETHER))
-    return (
+    blocks = staged(
         pages.join(large, "host", "left")
-        .select("page_id", "url", "host", part, "html")
+        .select("page_id", "url", "host", part, parts.alias("parts"), "html")
         .mapInPandas(cut, PAGE_SCHEMA)
+        .withColumn("content", F.xxhash64("blocks")),
+        "page-blocks",
+    )
+    of_large = blocks.where("parts > 1")
+    on_host = staged(of_large.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("on_host")), "host-sizes")
+    runs = staged(_host_runs(of_large, together), "host-runs")
+    return (
+        blocks.join(on_host, "host", "left")
+        .select("page_id", "url", "host", "part", "blocks", "in_article", F.coalesce("on_host", F.lit(0)).alias("on_host"))
         .groupBy(together.alias("together"))
+        .cogroup(runs.groupBy(together.alias("together")))
         .applyInPandas(compare, "page_id long, url string, text string")
     )
