@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickvault.llm import attribution, contamination, exact_copies, near_copies, packing, pages, personal_data, token_files
 from tickvault.llm.components import connected_components
@@ -210,6 +211,19 @@ def test_contamination_matches_all_pairs(spark, documents, no_documents):
     assert contamination.contaminated(no_documents, table).count() == contamination.contaminated(docs, table.where("false")).count() == 0
 
 
+def test_contamination_when_a_document_lacks_the_smallest_hashes(spark):
+    """A made-up document with 80% of an item, without the runs that have its smallest hashes."""
+    item = [f"q{k}" for k in range(64)]
+    runs = [(k, *item[k : k + 5]) for k in range(60)]
+    hashed = spark.createDataFrame(runs, "k int, a string, b string, c string, d string, e string")
+    smallest = {r.k for r in hashed.orderBy(F.xxhash64("a", "b", "c", "d", "e")).limit(10).collect()}
+    lacking = smallest | set(sorted(set(range(60)) - smallest)[:2])
+    parts = [" ".join(item[k : k + 5]) for k in range(60) if k not in lacking]
+    docs = spark.createDataFrame([(1, " | ".join(f"{part} z{k}" for k, part in enumerate(parts)))], "doc_id long, text string")
+    found = contamination.contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.n_shingles, r.n_shared) for r in found] == [(60, 48)]
+
+
 def test_personal_data_matches_plain_patterns(spark, no_documents):
     # All numbers and addresses are made up for this test.
     texts = [

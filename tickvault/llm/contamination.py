@@ -1,9 +1,9 @@
 """Benchmark items inside training documents, by minwise containment search.
 
 Test items are short and documents long, so their similarity says little; what
-counts is how much of an item a document contains.  Items are partitioned by
-size.  Each keeps a sketch of its smallest shingle hashes, as large as its size
-class needs, and a document is a candidate when it holds enough of a sketch.
+counts is how much of an item a document contains.  Each item keeps a sketch of
+its smallest shingle hashes, one more than a document may lack, so every document
+that contains the item holds at least one of them and is a candidate.
 Candidates are then verified on the item's full set of shingles.
 
 Everything runs as DataFrame expressions.
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.staging import staged
 
-# Items of up to so many shingles: sketch size, and the sketch hashes a candidate
-# must hold.  At a containment of 0.8, fewer are held once in 10,000 times.
-SIZE_CLASSES = ((8, 8, 1), (64, 10, 3), (1 << 62, 24, 11))
-
 
 def _words(text: str) -> Column:
     """Lower-case runs of letters and digits."""
@@ -58,28 +54,20 @@ def contaminated(
         .distinct()
         .withColumn("n_shingles", F.size("shingles"))
     )
-    sketch_size = needed = None
-    for largest, size, least in reversed(SIZE_CLASSES):
-        here = F.col("n_shingles") <= largest
-        sketch_size = F.lit(size) if sketch_size is None else F.when(here, size).otherwise(sketch_size)
-        needed = F.lit(least) if needed is None else F.when(here, least).otherwise(needed)
+    percent = round(containment * 100)
+    may_lack = F.floor((100 - percent) * F.col("n_shingles") / 100).cast("int")
     known = staged(
         known.withColumn("item", F.xxhash64("item_id", "shingles"))
-        .withColumn("needed", needed)
-        .withColumn("sketch", F.slice(F.array_sort("hashes"), F.lit(1), sketch_size)),
+        .withColumn("sketch", F.slice(F.array_sort("hashes"), F.lit(1), may_lack + 1)),
         "benchmark-items",
     )
-    sketches = staged(known.select("item", "needed", F.explode("sketch").alias("hash")), "benchmark-sketches")
+    sketches = staged(known.select("item", F.explode("sketch").alias("hash")), "benchmark-sketches")
     texts = docs.select("doc_id", F.col("text").alias("body")).withColumn("body", F.coalesce("body", F.lit("")))
     held = texts.select("doc_id", _words("body").alias("words")).select(
         "doc_id", F.explode(_shingles("words", shingle_words, True)).alias("hash")
     )
     candidates = staged(
-        held.join(sketches, "hash")
-        .groupBy("doc_id", "item", "needed")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where("n >= needed")
-        .select("doc_id", "item"),
+        held.join(sketches, "hash").select("doc_id", "item").distinct(),
         "contamination-candidates",
     )
     suspects = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
@@ -92,6 +80,6 @@ def contaminated(
         .join(known.select("item", "item_id", "shingles", "n_shingles"), "item")
         .select("doc_id", "item_id", "n_shingles", shared.alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .where(F.col("n_shared") * 100 >= F.col("n_shingles") * round(containment * 100))
+        .where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
         .distinct()
     )
