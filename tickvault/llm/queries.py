@@ -7,14 +7,19 @@ Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickvault.llm import (
     attribution,
+    clustering,
     contamination,
     exact_copies,
     languages,
+    manifest,
+    mixing,
     near_copies,
     packing,
     pages,
@@ -112,3 +117,43 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return personal_data.personal_data(_table(spark, folder, "documents")).select(
         "doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans")
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with the inertia and a digest of its centroid."""
+    assigned, centroids = clustering.clustered(_table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    named = spark.createDataFrame(list(enumerate(digests)), "cluster int, centroid_sha256 string")
+    inertias = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = assigned.agg(F.sum("distance").alias("inertia"))
+    of_cluster = F.broadcast(inertias.join(named, "cluster").crossJoin(total))  # one row per centroid
+    return assigned.join(of_cluster, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a weighted mix of all sources takes."""
+    documents = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    plan = mixing.mixing_plan(documents, mixing.repeating_weights(documents))
+    return mixing.planned(documents, plan).select(
+        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken")
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents.  A third of them is checked with altered
+    text, which must fail unless the text has no capital letter to lose."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    values = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    altered = F.when(tampered, manifest.leaf_digest(*values, F.translate("text", capitals, capitals.lower())))
+    rows = manifest.manifest(
+        _table(spark, folder, "documents"), manifest.leaf_digest(*values, "text"), carried={"altered": altered}
+    ).withColumn("found", F.coalesce("altered", "leaf"))
+    return rows.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings("path"), 256).alias("proof_sha256"),
+        manifest.folded("found", "path").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
