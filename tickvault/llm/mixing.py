@@ -101,7 +101,9 @@ def mixing_plan(
         state = state.select(
             *kept, F.expr("missing - coalesce(taken, 0)").alias("missing"), F.expr("rest - coalesce(class_size, 0)").alias("rest")
         )
-    return plan if plan is not None else state.select(*kept, F.lit(0).alias("size_class"), F.lit(None).cast("long").alias("last_draw"))
+    if plan is None:
+        plan = state.select(*kept, F.lit(0).alias("size_class"), F.lit(None).cast("long").alias("last_draw"))
+    return staged(plan, "mixing-plan")
 
 
 def _drawn(docs: DataFrame, seed: int, source_column: str, id_column: str, text_column: str) -> DataFrame:
