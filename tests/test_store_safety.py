@@ -12,6 +12,7 @@ from tickvault.functions.time import bound_to_store_time, from_store_time
 from tickvault.operators import ranges
 from tickvault.operators.sizing import fits_broadcast
 from tickvault.plans.maintenance import migrate_store_zone
+from tickvault.plans.saves import minute_bars
 from tickvault.schemas import BARS, TICKS
 from tickvault.sources.layout import Layout
 from tickvault.sources.workspace import new_run_folder
@@ -159,3 +160,44 @@ def test_an_open_ended_request_expands_to_stored_periods_only(spark):
     counts = ranges.request_counts(data, requests, TICKS, Layout()).orderBy("request_id")
     assert [tuple(r) for r in counts.collect()] == [(1, 2), (2, 1)]
     assert ranges.request_counts(data.limit(0), requests, TICKS, Layout()).isEmpty()
+
+
+def test_an_import_into_a_filled_store_keeps_feed_positions(spark, store, venues, periods):
+    store.bars.save(bars(spark, ("BBB", 1.0, 0.0)))
+    positions = bars(spark, ("AAA", 5.0, 0.0), ("AAA", 7.0, 0.0)).withColumns({"batch_id": F.col("close_price").cast("long"), "seq": F.lit(1)})
+    store.bars.import_rows(positions)
+    assert stored(store) == [("AAA", 7.0), ("BBB", 1.0)]
+    store.bars.save_feed(message(spark, 6, 60.0), venues, periods)
+    assert stored(store) == [("AAA", 7.0), ("BBB", 1.0)]
+    store.bars.save_feed(message(spark, 8, 80.0), venues, periods)
+    assert stored(store) == [("AAA", 80.0), ("BBB", 1.0)]
+    store.bars.import_rows(positions)  # replaces the row, but batch 8 has been seen
+    store.bars.save_feed(message(spark, 8, 80.0), venues, periods)
+    assert stored(store) == [("AAA", 7.0), ("BBB", 1.0)]
+
+
+def test_an_import_stores_the_latest_of_repeated_keys(spark, store):
+    rows = bars(spark, *[("AAA", float(k), 0.0) for k in range(9)], ("BBB", 1.0, 0.0))
+    store.bars.import_rows(rows.withColumns({"batch_id": (F.col("close_price") % 7).cast("long"), "seq": F.lit(1)}).repartition(4))
+    assert stored(store) == [("AAA", 6.0), ("BBB", 1.0)]
+
+
+@pytest.mark.parametrize("zone", ["Japan", "Singapore", "PRC", "EST", "+09:00", "Z"])
+def test_bounds_in_any_known_zone_are_converted(spark, zone):
+    hours = {"Japan": 0, "Singapore": 1, "PRC": 1, "EST": 14, "+09:00": 0, "Z": 9}[zone]
+    bound = spark.range(1).select(bound_to_store_time(f"2024-11-04 09:00:00 {zone}")).first()[0]
+    assert bound == datetime(2024, 11, 4, hours)
+
+
+def test_a_bound_in_an_unknown_zone_fails(spark):
+    with pytest.raises(PySparkException):
+        spark.range(1).select(bound_to_store_time("2024-11-04 09:00:00 Nowhere")).first()
+
+
+def test_minute_bars_in_an_hour_that_the_session_zone_skips(spark):
+    ticks = spark.sql(
+        "SELECT 'AAA' symbol, 'X' exchange, explode(array(timestamp_ntz'2024-03-10 02:30:07.5', timestamp_ntz'2024-03-10 03:30:00',"
+        " timestamp_ntz'2024-03-10 03:30:59.9')) datetime, 1D last_price, 0D open_interest, 5D volume, 5D turnover"
+    )
+    made = minute_bars(ticks).orderBy("datetime").select("datetime", "volume").collect()
+    assert [tuple(r) for r in made] == [(datetime(2024, 3, 10, 2, 30), 5.0), (datetime(2024, 3, 10, 3, 30), 0.0)]

@@ -8,11 +8,13 @@ session time zone.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_NAIVE = re.compile(r"[+-]?\d+(-\d+){0,2}([ T]\d+(:\d+){0,2}(\.\d+)?)?")
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -69,22 +71,16 @@ def bound_to_store_time(value: datetime | str, store_zone: str = "UTC") -> Colum
     """A range bound in store time.
 
     A naive bound is taken as store time unchanged.  A zone-aware bound (a
-    ``datetime`` with ``tzinfo`` or text with an offset or a zone name, such as
-    ``2024-11-04 09:00:00+08:00`` or ``2024-11-04 09:00:00 Asia/Shanghai``) is an
-    instant and is converted.
+    ``datetime`` with ``tzinfo`` or text with anything behind the time: an offset or
+    a zone name, such as ``2024-11-04 09:00:00+08:00`` or ``2024-11-04 09:00:00
+    Japan``) is an instant and is converted.  Text that names no known zone fails.
     """
     if isinstance(value, datetime):
         if value.tzinfo is None:
             return ntz_literal(value)
-        text = value.isoformat(sep=" ")
-    else:
-        text = value
-        if not _has_offset(text):
-            return ntz_literal(text)
-    return to_store_time(F.lit(text).cast("timestamp"), store_zone)
-
-
-def _has_offset(text: str) -> bool:
-    """Whether a time in text form ends in an offset or a zone name."""
-    tail = text.strip()[10:]
-    return tail.endswith(("Z", "UTC", "GMT")) or any(c in tail for c in "+-/")
+        value = value.isoformat(sep=" ")
+    if _NAIVE.fullmatch(value.strip()):
+        return ntz_literal(value)
+    instant = F.lit(value).try_cast("timestamp")
+    unknown = F.raise_error(F.lit(f"no time in a known zone: {value}")).cast("timestamp")
+    return to_store_time(F.coalesce(instant, unknown), store_zone)

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.functions.time import to_store_time
-from tickvault.operators.sizing import checked_broadcast
 from tickvault.schemas import SeriesKind
 
 MESSAGE = ("batch_id", "seq")
@@ -24,8 +23,9 @@ MESSAGE = ("batch_id", "seq")
 
 def _flagged(df: DataFrame, column: str, codes: DataFrame, code_column: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when non-null ``column`` is a known code."""
+    # The planner knows the size of the code list's file and broadcasts it when small.
     known = codes.select(F.col(code_column).alias(f"__{flag}_code")).where(F.col(f"__{flag}_code").isNotNull()).distinct()
-    known = checked_broadcast(known.withColumn(flag, F.lit(True)))
+    known = known.withColumn(flag, F.lit(True))
     return (
         df.join(known, F.col(column) == F.col(f"__{flag}_code"), "left")
         .drop(f"__{flag}_code")

@@ -5,9 +5,8 @@ An upsert of conformed rows into stored rows has two halves:
 * the batch side, :func:`latest_per_key`: per key the message with the
   greatest ``(batch_id, seq)`` wins, as if the batches were applied one after
   the other in ``batch_id`` order and each batch in ``seq`` order;
-* the stored side, :func:`classify_incoming`: each winning key is *inserted*
-  (not stored yet), *replaced* (stored, older) or *stale* (the stored row was
-  written by the same or a later message, so it stays).
+* the stored side, :func:`met_keys`: which winning keys are stored already, and
+  whether the stored row is older or was written by the same or a later message.
 
 The winner replaces a stored row whole: a null in the winner replaces a value,
 columns are never merged.
@@ -19,74 +18,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickvault.operators.sizing import checked_broadcast
-from tickvault.schemas import VERSION_COLUMNS, SeriesKind
+from tickvault.schemas import BUCKET, PERIOD, VERSION_COLUMNS, SeriesKind
 
 
-def latest_per_key(conformed: DataFrame, kind: SeriesKind, with_versions: bool = False) -> DataFrame:
+def latest_per_key(conformed: DataFrame, kind: SeriesKind, with_versions: bool = False, with_first_batch: bool = False) -> DataFrame:
     """One row per key: the message with the greatest ``(batch_id, seq)``.
 
     ``conformed`` may hold redelivered copies of a message; they are equal,
     so any copy is the winner.  Rows that tie on ``(batch_id, seq)`` without
     being copies are decided by their values, so a retry picks the same row.
     With ``with_versions`` a column ``versions`` counts the distinct messages
-    that carried the key.
+    that carried the key; with ``with_first_batch`` a column ``first_batch``
+    names the earliest batch that did.
 
-    Both are grouped aggregates (the greatest struct led by ``batch_id,
-    seq``; a distinct count of that pair), which combine map-side: every map
-    task reduces its rows to one per key before the shuffle, so a key sent a
-    great many times never lands whole in one task.
+    All are grouped aggregates (the greatest struct led by ``batch_id,
+    seq``; a distinct count of that pair; a minimum), which combine map-side:
+    every map task reduces its rows to one per key before the shuffle, so a key
+    sent a great many times never lands whole in one task.
     """
     key = list(kind.key)
     rest = [c for c in conformed.columns if c not in key and c not in ("batch_id", "seq")]
     aggs = [F.max(F.struct("batch_id", "seq", *rest)).alias("__winner")]
     if with_versions:
         aggs.append(F.count_distinct(F.struct("batch_id", "seq")).cast("bigint").alias("versions"))
+    if with_first_batch:
+        aggs.append(F.min("batch_id").alias("first_batch"))
     out = conformed.groupBy(*key).agg(*aggs)
     names = [F.col(c) if c in key else F.col(f"__winner.{c}").alias(c) for c in conformed.columns]
-    return out.select(*names, *(["versions"] if with_versions else []))
-
-
-def classify_incoming(
-    incoming: DataFrame,
-    stored_versions: DataFrame,
-    kind: SeriesKind,
-    incoming_rows: int | None = None,
-    with_stored: bool = False,
-) -> DataFrame:
-    """Add ``status`` (``inserted``, ``replaced`` or ``stale``) to each
-    incoming winner, and the feed position of the stored row it meets.
-
-    ``stored_versions`` holds the key and version columns of the stored rows
-    that could clash (those in the partitions ``incoming`` touches).  The
-    incoming keys are broadcast when their size check passes, so the stored
-    side is only scanned, never shuffled; beyond the check both sides are
-    shuffled on the key.  With ``with_stored`` the value columns of the stored
-    row come along as the struct ``stored_values``.
+    return out.select(*names, *(["versions"] if with_versions else []), *(["first_batch"] if with_first_batch else []))
+
+
+def met_keys(incoming: DataFrame, stored: DataFrame, kind: SeriesKind, incoming_rows: int | None = None) -> DataFrame:
+    """The keys of ``incoming`` (winners, one per key) that are stored already, with
+    the feed position of the stored row, the partition columns and ``status``:
+
+    * ``replaced``: the stored row is older, or the incoming one has no position;
+    * ``repeated``: the stored row came from this very message, so it stays;
+    * ``outdated``: the stored row came from a later message, so it stays.
+
+    Keys that are not stored are *inserted* and have no row here.  ``stored`` holds the
+    partitions that ``incoming`` touches.  The incoming keys are broadcast when their
+    size check passes, so the stored side is only scanned, never shuffled; beyond
+    the check both sides are shuffled on the key.
     """
     key = list(kind.key)
     probe = checked_broadcast(incoming.select(*key, "batch_id", "seq"), incoming_rows)
-    wb, ws = VERSION_COLUMNS
-    held = [F.struct(*kind.value_columns).alias("stored_values")] if with_stored else []
-    stale = (F.col(wb).isNotNull()) & (
-        (F.col(wb) > F.col("batch_id")) | ((F.col(wb) == F.col("batch_id")) & (F.col(ws) >= F.col("seq")))
-    )
-    matched = (
-        stored_versions.select(*key, wb, ws, *held)
-        .join(probe, key)
-        .select(*key, wb, ws, *(["stored_values"] if held else []), F.lit(True).alias("__hit"), F.coalesce(stale, F.lit(False)).alias("__stale"))
-    )
-    return (
-        incoming.join(matched, key, "left")
-        .withColumn(
-            "status",
-            F.when(F.col("__hit").isNull(), F.lit("inserted"))
-            .when(F.col("__stale"), F.lit("stale"))
-            .otherwise(F.lit("replaced")),
-        )
-        .drop("__hit", "__stale")
+    held, own = F.struct(*VERSION_COLUMNS), F.struct(*[F.col(c).alias(v) for c, v in zip(("batch_id", "seq"), VERSION_COLUMNS)])
+    positioned = F.col(VERSION_COLUMNS[0]).isNotNull() & F.col("batch_id").isNotNull()
+    status = F.when(positioned & (held == own), "repeated").when(positioned & (held > own), "outdated").otherwise("replaced")
+    return stored.select(*key, *VERSION_COLUMNS, BUCKET, PERIOD).join(probe, key).select(
+        *key, *VERSION_COLUMNS, BUCKET, PERIOD, status.alias("status")
     )
 
 
+def earlier_batches(conformed: DataFrame, winners: DataFrame, kind: SeriesKind) -> DataFrame:
+    """Per key and batch the last message of ``conformed`` that lost to a later batch of
+    the same save, for keys that several batches carry.  ``winners`` come from
+    :func:`latest_per_key` with ``first_batch``."""
+    key = list(kind.key)
+    contested = winners.where("first_batch < batch_id").select(*key, F.col("batch_id").alias("winner"), BUCKET, PERIOD)
+    lost = conformed.join(contested, key).where("batch_id < winner")
+    last = lost.groupBy(*key, "batch_id", BUCKET, PERIOD).agg(F.max(F.struct("seq", *kind.value_columns)).alias("last"))
+    return last.select(*key, "batch_id", BUCKET, PERIOD, "last.*")
+
+
 def value_changes(old: DataFrame, new: DataFrame, kind: SeriesKind) -> DataFrame:
     """Per key present in both ``old`` and ``new``, the value columns whose
     values differ, compared exactly and null-safely.

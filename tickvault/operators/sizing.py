@@ -50,13 +50,12 @@ def checked_broadcast(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df, rows) else df
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes for a scan).
+def input_bytes(df: DataFrame) -> int:
+    """File sizes of all tables that ``df`` reads; 0 for rows from memory.
 
     Used only to choose task and file counts; a broadcast is never decided
-    on it, since the estimate of a filtered or joined plan can be far off.
+    on it.
     """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(k).stats().sizeInBytes())) for k in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 60)  # the planner's mark for an unknown size is larger

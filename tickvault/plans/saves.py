@@ -242,7 +242,9 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
     minutes of one series and date, never its ticks.
     """
     last = F.max_by(F.struct("last_price", "open_interest", "volume", "turnover"), "datetime").alias("last")
-    minutes = ticks.groupBy("symbol", "exchange", F.date_trunc("minute", "datetime").cast("timestamp_ntz").alias("datetime")).agg(
+    # date_trunc would read the zone-free time in the session's zone, which may skip an hour.
+    minute = F.expr("datetime - make_dt_interval(0, 0, 0, extract(SECOND FROM datetime))")
+    minutes = ticks.groupBy("symbol", "exchange", minute.alias("datetime")).agg(
         F.min_by("last_price", "datetime").alias("open_price"),
         F.max("last_price").alias("high_price"),
         F.min("last_price").alias("low_price"),

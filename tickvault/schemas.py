@@ -35,6 +35,9 @@ BOOL = BooleanType()
 # are null for rows that were imported or saved without a feed position.
 VERSION_COLUMNS = ("write_batch", "write_seq")
 
+# Whether a stored row was saved by hand after, or instead of, its feed message.
+BY_HAND = "by_hand"
+
 # Partition columns of the stored data tables.
 BUCKET = "bucket"
 PERIOD = "period"
@@ -72,10 +75,11 @@ class SeriesKind:
 
     @property
     def stored_schema(self) -> StructType:
-        """Schema of the data files: the columns plus the write version."""
+        """Schema of the data files: the columns plus what last wrote the row."""
         return StructType(
             list(self.schema.fields)
             + [StructField(c, LONG, True) for c in VERSION_COLUMNS]
+            + [StructField(BY_HAND, BOOL, True)]
         )
 
     @property

@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.schemas import BUCKET, PERIOD, VERSION_COLUMNS, SeriesKind
+from tickvault.schemas import BUCKET, BY_HAND, PERIOD, VERSION_COLUMNS, SeriesKind
 from tickvault.sources.layout import Layout
 from tickvault.sources.workspace import _delete_path, _hadoop_fs, path_exists
 
@@ -26,6 +26,9 @@ from tickvault.sources.workspace import _delete_path, _hadoop_fs, path_exists
 # several files instead of one very large one.
 MAX_RECORDS_PER_FILE = 4_000_000
 
+# Partitions that a read names one by one.
+MOST_PATHS = 2_000
+
 
 class DataTable:
     """One partitioned data table (bars or ticks) under a store root."""
@@ -75,7 +78,13 @@ class DataTable:
 
     def read_partitions(self, pairs: list[tuple[int, date]]) -> DataFrame:
         """Only the given partitions that exist, without listing the rest of
-        the table: one folder listing per bucket involved."""
+        the table: one folder listing per bucket involved.
+
+        Beyond ``MOST_PATHS`` partitions the table is listed by Spark's own parallel
+        listing instead, and the partitions are picked by a join that prunes the scan."""
+        if len(pairs) > MOST_PATHS:
+            picked = self.spark.createDataFrame(pairs, f"{BUCKET} int, {PERIOD} date")
+            return self.read().join(F.broadcast(picked), [BUCKET, PERIOD], "left_semi")
         wanted: dict[int, set[date]] = {}
         for b, p in pairs:
             wanted.setdefault(int(b), set()).add(p)
@@ -103,11 +112,11 @@ class DataTable:
     def write_partitions(self, df: DataFrame) -> None:
         """Replace every partition that ``df`` has rows for.
 
-        ``df`` must hold the stored columns, the version columns and the
-        partition columns.  Rows are sorted inside each task by partition and
+        ``df`` must hold the stored columns, the version columns, ``by_hand`` and
+        the partition columns.  Rows are sorted inside each task by partition and
         key, which gives sorted files and satisfies the writer's ordering.
         """
-        cols = [*self.kind.column_names, *VERSION_COLUMNS, BUCKET, PERIOD]
+        cols = [*self.kind.column_names, *VERSION_COLUMNS, BY_HAND, BUCKET, PERIOD]
         (
             df.select(*cols)
             .sortWithinPartitions(*self.layout.sort_columns(self.kind))

@@ -7,7 +7,7 @@ Layout under the store root::
     tick_data/bucket=<b>/period=<day>/part-*.parquet
     bar_overview/v<n>/, tick_overview/v<n>/       one small table each, newest n
     quarantine/bar_feed/, quarantine/tick_feed/   rejected feed messages
-    feed_log/bar_feed/, feed_log/tick_feed/       what live feeds stored and displaced
+    feed_log/bar_feed/, feed_log/tick_feed/       what live feeds stored, and rows that lost their key
 
 One writer at a time: partition rewrites and overview replacements are not
 atomic across partitions or tables, so readers should not run while a write is
@@ -17,11 +17,13 @@ in progress.  A failed write leaves the data either old or new per partition;
 
 from __future__ import annotations
 
+import functools
 import math
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickvault.functions.codes import unknown_code_rows
@@ -31,8 +33,8 @@ from tickvault.operators import deletes as delete_ops
 from tickvault.operators import merge as merge_ops
 from tickvault.operators import overview as overview_ops
 from tickvault.operators import ranges as range_ops
-from tickvault.operators.sizing import checked_broadcast, estimated_bytes, fits_broadcast
-from tickvault.schemas import BARS, BUCKET, PERIOD, TICKS, VERSION_COLUMNS, SeriesKind
+from tickvault.operators.sizing import checked_broadcast, fits_broadcast, input_bytes
+from tickvault.schemas import BARS, BUCKET, BY_HAND, PERIOD, TICKS, VERSION_COLUMNS, SeriesKind
 from tickvault.sources.feed_log import FeedLog
 from tickvault.sources.layout import Layout
 from tickvault.sources.parquet_store import (
@@ -86,26 +88,29 @@ class SeriesStore:
         optionally, an overview table as it is, without recounting.
 
         One row is stored per key.  Columns ``batch_id`` and ``seq``, if given, are
-        the feed positions of the rows.  A store that holds data already keeps it: the
-        rows are then saved like any others, and the overview is recounted instead
-        of replaced.
+        the feed positions of the rows; of rows with one key the latest is stored.  A
+        store that holds data already keeps it: imported rows replace those of their
+        keys, the later of both feed positions stays with the row, and the overview is
+        recounted instead of replaced.
         """
+        kind, layout, (batch, seq) = self.kind, self.layout, VERSION_COLUMNS
+        conformed = conform_ops.conform_frame(rows, kind, self.store.zone)
+        positions = [F.col(c) if c in conformed.columns else F.lit(None) for c in conform_ops.MESSAGE]
+        versioned = conformed.select(*kind.column_names, *[p.cast("bigint").alias(c) for p, c in zip(positions, VERSION_COLUMNS)])
         if not self.data.read().isEmpty():
-            self.save(rows)
+            self._save_by_hand(versioned, F.lit(0))
             return
-        conformed = conform_ops.conform_frame(rows, self.kind, self.store.zone).dropDuplicates(list(self.kind.key))
-        positions = [F.col(c) if c in conformed.columns else F.lit(None) for c in conform_ops.MESSAGE]
-        versioned = conformed.select(
-            *self.kind.column_names, *[p.cast("bigint").alias(c) for p, c in zip(positions, VERSION_COLUMNS)]
-        )
-        laid = self.layout.with_partition_columns(self.kind, versioned)
-        # The partitions an import fills are not known up front: one task per
+        # Ranges never part a key, so repeated keys drop out in the tasks that sort and
+        # write them.  The partitions an import fills are not known up front: one task per
         # core at least, more as the input grows.
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = self._write_tasks(rows.count(), cores)
-        self.data.write_partitions(laid.repartitionByRange(tasks, *self.layout.sort_columns(self.kind)))
+        sort_columns = layout.sort_columns(kind)
+        tasks = self._write_tasks(0, self.spark.sparkContext.defaultParallelism, input_bytes(rows))
+        ranged = layout.with_partition_columns(kind, versioned).repartitionByRange(tasks, *sort_columns)
+        latest = Window.partitionBy(*sort_columns).orderBy(F.desc_nulls_last(batch), F.desc_nulls_last(seq))
+        once = ranged.withColumn("place", F.row_number().over(latest)).where("place = 1")
+        self.data.write_partitions(once.withColumn(BY_HAND, F.lit(False)))
         if overview is not None:
-            self.overview.replace(overview.select(*overview_ops.overview_columns(self.kind)))
+            self.overview.replace(overview.select(*overview_ops.overview_columns(kind)))
 
     # ------------------------------------------------------------------ reads
     def rows(self) -> DataFrame:
@@ -218,12 +223,18 @@ class SeriesStore:
                 if not unknown_code_rows(rows, column, known, column).isEmpty():
                     raise ValueError(f"the rows hold an unknown {column} code")
         order = F.col(order_column) if order_column else F.monotonically_increasing_id()
-        conformed = conform_ops.conform_frame(rows.withColumn("seq", order), self.kind, self.store.zone)
+        conformed = conform_ops.conform_frame(rows.drop("batch_id").withColumn("seq", order), self.kind, self.store.zone)
         if order_column:  # of any type that can be ordered; nulls come first
             last = F.max_by(F.struct(*self.kind.column_names), F.struct("seq")).alias("last")
             conformed = conformed.groupBy(*self.kind.key).agg(last).select("last.*", F.lit(0).cast("bigint").alias("seq"))
-        batch = conformed.select(F.lit(None).cast("bigint").alias("batch_id"), "seq", *self.kind.column_names)
-        return self._upsert(batch, stream=stream)
+        unknown = {c: F.lit(None).cast("bigint") for c in VERSION_COLUMNS}
+        return self._save_by_hand(conformed.withColumns(unknown), F.col("seq"), stream)
+
+    def _save_by_hand(self, rows: DataFrame, order: Column, stream: bool = False) -> SaveResult:
+        """Save rows in stored columns, whatever wrote the stored ones.  Of rows with one key
+        the last by ``order`` wins, then the one with the latest feed position."""
+        position = [F.lit(None).cast("bigint").alias("batch_id"), order.cast("bigint").alias("seq")]
+        return self._upsert(rows.select(*position, *VERSION_COLUMNS, *self.kind.column_names), stream=stream, by_hand=True)
 
     def save_feed(self, feed: DataFrame, venues: DataFrame, periods: DataFrame | None = None, stream: bool = False, recount: bool | None = None) -> SaveResult:
         """Apply raw feed batches: reject invalid batches whole (their
@@ -240,18 +251,21 @@ class SeriesStore:
         rejected, its later parts are too, and the parts stored before are taken
         back.  An ordinary save holds whole batches and judges them afresh.
         """
+        kind, layout = self.kind, self.layout
         with Staging(self.spark, "feed") as staging:
             before = self.quarantine.batches() if stream else None
             checked, verdicts = self._checked(feed, venues, periods, staging, before)
-            n_rejected = self._quarantine(checked)
-            if stream and n_rejected:
-                self._take_back(verdicts.where("NOT accepted").select("batch_id"))
-            accepted = conform_ops.accepted_rows(checked)
-            conformed = conform_ops.conform_feed_rows(accepted, self.kind, self.store.zone, keep=("received_at",))
+            rejected = verdicts.where("NOT accepted").select("batch_id")
+            n_rejected = 0
+            if not rejected.isEmpty():
+                n_rejected = self._quarantine(checked)
+                if stream:
+                    self._take_back(rejected)
+                feed = conform_ops.accepted_rows(checked)
+            conformed = conform_ops.conform_feed_rows(feed, kind, self.store.zone, keep=("received_at",))
             if stream:
-                conformed = staging.put(conformed, "messages")
-                self.feed_log.append(conformed, displaced=False)
-            result = self._upsert(conformed.drop("received_at"), stream=stream and not recount, logged=stream)
+                self.feed_log.add_messages(conformed.withColumn(PERIOD, layout.period_of(kind, F.col("datetime"))))
+            result = self._upsert(conformed.drop("received_at"), stream=stream and not recount, may_return=stream)
         result.rejected_messages = n_rejected
         return result
 
@@ -271,17 +285,13 @@ class SeriesStore:
             reported = messages.withColumn("reason", F.lit("batch_rejected")).join(known, list(conform_ops.MESSAGE), "left_anti")
             self.quarantine.append(reported.select(*conform_ops.MESSAGE, "reason", "received_at"))
 
-            own = layout.with_partition_columns(kind, messages.select(*conform_ops.MESSAGE, *kind.column_names).distinct())
-            compared = [*zip(kind.column_names, kind.column_names), *zip(VERSION_COLUMNS, conform_ops.MESSAGE)]
-            same = [F.col(f"stored.{a}").eqNullSafe(F.col(f"own.{b}")) for a, b in compared]
-            stored = self.data.read_partitions(distinct_partitions(own))
-            gone = staging.put(stored.alias("stored").join(own.alias("own"), same, "left_semi").select(*key, BUCKET, PERIOD), "gone")
+            held = messages.withColumn(BUCKET, layout.bucket_of(F.col("symbol"), F.col("exchange")))
+            of_batch = rejected.withColumnRenamed("batch_id", VERSION_COLUMNS[0])
+            gone = self.data.read_partitions(distinct_partitions(held)).where(f"NOT coalesce({BY_HAND}, false)")
+            gone = staging.put(gone.join(of_batch, VERSION_COLUMNS[0], "left_semi").select(*key, BUCKET, PERIOD), "gone")
             pairs = distinct_partitions(gone)
             if pairs:
-                heirs = self.feed_log.heirs(gone, self.quarantine.batches())
-                for c, position in zip(VERSION_COLUMNS, conform_ops.MESSAGE):
-                    heirs = heirs.withColumnRenamed(position, c)
-                heirs = staging.put(layout.with_partition_columns(kind, heirs), "heirs")
+                heirs = staging.put(self.feed_log.heirs(gone, self.quarantine.batches()), "heirs")
                 left = self.data.read_partitions(pairs).join(gone.select(*key), key, "left_anti").unionByName(heirs)
                 filled = set(distinct_partitions(left))
                 if filled:
@@ -327,59 +337,78 @@ class SeriesStore:
     def _quarantine(self, checked: DataFrame) -> int:
         """Append the rejected messages of a checked feed to the quarantine
         table; returns their number."""
-        with Staging(self.spark, "quarantine") as staging:
-            rejected = staging.put(conform_ops.rejected_messages(checked), "rejected")
-            n = rejected.count()
-            if n:
-                self.quarantine.append(rejected)
-        return n
-
-    def _upsert(self, conformed: DataFrame, stream: bool, logged: bool = False) -> SaveResult:
-        kind, layout = self.kind, self.layout
+        seen = Observation()
+        self.quarantine.append(conform_ops.rejected_messages(checked).observe(seen, F.count(F.lit(1)).alias("messages")))
+        return seen.get["messages"]
+
+    def _upsert(self, conformed: DataFrame, stream: bool, by_hand: bool = False, may_return: bool = False) -> SaveResult:
+        """Store the last row per key of ``conformed`` unless a later message has.
+
+        With ``by_hand`` the rows replace whatever is stored, and each keeps the later of
+        two feed positions: its own (in the version columns, if it has any) and that of
+        the row it replaces.  With ``may_return`` what is stored may be taken back, so every
+        row that loses its key to it is kept aside.
+        """
+        kind, layout, key = self.kind, self.layout, list(self.kind.key)
         result = SaveResult()
         with Staging(self.spark, "upsert") as staging:
-            winners = merge_ops.latest_per_key(conformed, kind)
+            winners = merge_ops.latest_per_key(conformed, kind, with_first_batch=may_return)
             winners = staging.put(layout.with_partition_columns(kind, winners), "winners")
-            per_partition = winners.groupBy(BUCKET, PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()
-            if not per_partition:
+            contested = F.count(F.when(F.expr("first_batch < batch_id"), 1)) if may_return else F.lit(0)
+            rows = winners.groupBy(BUCKET, PERIOD).agg(F.count(F.lit(1)), contested).collect()
+            if not rows:
                 return result
-            n_winners = sum(r["n"] for r in per_partition)
-            pairs = [(r[BUCKET], r[PERIOD]) for r in per_partition]
-            stored = self.data.read_partitions(pairs)
-            classified = staging.put(
-                merge_ops.classify_incoming(winners, stored, kind, n_winners, with_stored=logged), "classified"
-            )
-            summary = classified.groupBy("status", BUCKET, PERIOD).agg(F.count(F.lit(1)).alias("n")).collect()
-            counts: dict[str, int] = {}
-            for r in summary:
-                counts[r["status"]] = counts.get(r["status"], 0) + r["n"]
-            result.inserted = counts.get("inserted", 0)
-            result.replaced = counts.get("replaced", 0)
-            result.stale = counts.get("stale", 0)
-            write_pairs = sorted({(r[BUCKET], r[PERIOD]) for r in summary if r["status"] != "stale"})
-            n_write = result.inserted + result.replaced
-            if logged and result.replaced:
-                replaced = classified.where("status = 'replaced'")
-                positions = [F.col(c).alias(p) for c, p in zip(VERSION_COLUMNS, conform_ops.MESSAGE)]
-                self.feed_log.append(replaced.select(*kind.key, *positions, "stored_values.*"), displaced=True)
-            if n_write:
-                by_hand = F.col("batch_id").isNull()  # such a row keeps the position of the one it replaces
-                to_write = classified.where(F.col("status") != "stale").select(
-                    *kind.column_names,
-                    *[
-                        F.when(by_hand, F.col(kept)).otherwise(F.col(own)).alias(kept)
-                        for kept, own in zip(VERSION_COLUMNS, conform_ops.MESSAGE)
-                    ],
-                    BUCKET,
-                    PERIOD,
-                )
+            brought = {(bucket, period): n for bucket, period, n, _ in rows}
+            met = merge_ops.met_keys(winners, self.data.read_partitions(list(brought)), kind, sum(brought.values()))
+            met = staging.put(met, "met")
+            found, kept_in = Counter(), Counter()
+            for status, bucket, period, n in met.groupBy("status", BUCKET, PERIOD).count().collect():
+                found[status] += n
+                kept_in[bucket, period] += n if status != "replaced" else 0
+            result.replaced, result.stale = found["replaced"], found["repeated"] + found["outdated"]
+            result.inserted = sum(brought.values()) - found.total()
+            write_pairs = sorted(p for p, n in brought.items() if n > kept_in[p])
+            replaced = met.where("status = 'replaced'").select(*key)
+
+            lost = []
+            if any(r[3] for r in rows):
+                lost.append(self._as_stored(merge_ops.earlier_batches(conformed, winners, kind)))
+            if found["outdated"] and (may_return or self.feed_log.in_use()):
+                lost.append(self._as_stored(winners.join(met.where("status = 'outdated'").select(*key), key, "left_semi")))
+            if may_return and result.replaced:
+                lost.append(self.data.read_partitions(write_pairs).join(checked_broadcast(replaced, result.replaced), key, "left_semi"))
+            if lost:
+                self.feed_log.supersede(functools.reduce(DataFrame.unionByName, lost))
+
+            if write_pairs:
+                if by_hand:
+                    to_write = self._with_positions(winners, met)
+                elif result.stale:
+                    to_write = self._as_stored(winners.join(met.where("status <> 'replaced'").select(*key), key, "left_anti"))
+                else:
+                    to_write = self._as_stored(winners)
                 result.partitions_written = len(write_pairs)
                 old = self.data.read_partitions(write_pairs)
-                self._rewrite(old, to_write, n_write, len(write_pairs))
-            touched_buckets = sorted({b for b, _ in pairs})
-            self._update_overview(classified, stream, touched_buckets)
+                self._rewrite(old, replaced, result.replaced, to_write, result.inserted + result.replaced, len(write_pairs))
+            self._update_overview(winners, met, stream, sorted({bucket for bucket, _ in brought}))
         return result
 
+    def _as_stored(self, messages: DataFrame) -> DataFrame:
+        """Feed messages in the columns of the data table."""
+        position = [F.col(c).alias(v) for c, v in zip(conform_ops.MESSAGE, VERSION_COLUMNS)]
+        return messages.select(*self.kind.column_names, *position, F.lit(False).alias(BY_HAND), BUCKET, PERIOD)
+
+    def _with_positions(self, winners: DataFrame, met: DataFrame) -> DataFrame:
+        """Rows saved by hand, each with the later of its own feed position and that of the
+        row it replaces, if any."""
+        key, position = list(self.kind.key), F.when(F.col(VERSION_COLUMNS[0]).isNotNull(), F.struct(*VERSION_COLUMNS))
+        held = met.select(*key, position.alias("held"))
+        joined = winners.withColumn("own", position).drop(*VERSION_COLUMNS).join(held, key, "left")
+        own_is_last = F.expr("own IS NOT NULL AND (held IS NULL OR own >= held)")
+        return joined.select(
+            *self.kind.column_names, *[F.greatest("own", "held")[c].alias(c) for c in VERSION_COLUMNS], (~own_is_last).alias(BY_HAND), BUCKET, PERIOD
+        )
+
     def _write_tasks(self, rows: int, partitions: int, input_bytes: int = 0) -> int:
         """Tasks for a partition write: enough that none handles more than
         ``ROWS_PER_WRITE_TASK`` rows (or ``BYTES_PER_WRITE_TASK`` input bytes),
@@ -393,30 +422,29 @@ class SeriesStore:
             min(partitions, shuffle),
         )
 
-    def _rewrite(self, old: DataFrame, to_write: DataFrame, n_write: int, n_partitions: int) -> None:
-        """Write the touched partitions: old rows minus replaced keys, plus
+    def _rewrite(self, old: DataFrame, replaced: DataFrame, n_replaced: int, to_write: DataFrame, n_write: int, n_partitions: int) -> None:
+        """Write the touched partitions: old rows minus ``replaced`` keys, plus
         the rows to write.
 
-        When the written keys pass the broadcast check, old rows are only
+        When the replaced keys pass the broadcast check, old rows are only
         scanned and filtered, keeping their file order, and only new rows
         are shuffled into sorted ranges.  Otherwise the anti-join shuffles
         both sides and the result is range-partitioned before writing, so
         each task still writes few, sorted files.
         """
-        key = list(self.kind.key)
-        sort_cols = self.layout.sort_columns(self.kind)
-        keys = to_write.select(*key)
-        if fits_broadcast(keys, n_write):
-            kept = old.join(F.broadcast(keys), key, "left_anti")
-            fresh = to_write.repartitionByRange(self._write_tasks(n_write, n_partitions), *sort_cols)
-            out = kept.select(*to_write.columns).unionByName(fresh)
+        key, sort_cols = list(self.kind.key), self.layout.sort_columns(self.kind)
+        scanned = fits_broadcast(replaced, n_replaced)
+        if n_replaced:
+            old = old.join(F.broadcast(replaced) if scanned else replaced, key, "left_anti")
+        old = old.select(*to_write.columns)
+        if scanned:
+            out = old.unionByName(to_write.repartitionByRange(self._write_tasks(n_write, n_partitions), *sort_cols))
         else:
-            kept = old.join(keys, key, "left_anti")
-            tasks = self._write_tasks(n_write, n_partitions, input_bytes=estimated_bytes(old))
-            out = kept.select(*to_write.columns).unionByName(to_write).repartitionByRange(tasks, *sort_cols)
+            tasks = self._write_tasks(n_write, n_partitions, input_bytes(old))
+            out = old.unionByName(to_write).repartitionByRange(tasks, *sort_cols)
         self.data.write_partitions(out)
 
-    def _update_overview(self, classified: DataFrame, stream: bool, buckets: list[int]) -> None:
+    def _update_overview(self, winners: DataFrame, met: DataFrame, stream: bool, buckets: list[int]) -> None:
         """Bring the overview in line after a data write.
 
         An ordinary save (and the first micro-batch after a stream starts)
@@ -425,7 +453,7 @@ class SeriesStore:
         """
         kind = self.kind
         series = list(kind.series)
-        touched = overview_ops.touched_series(classified, kind)
+        touched = overview_ops.touched_series(winners, kind)
         current = self.overview.read()
         with Staging(self.spark, "overview") as staging:
             if stream:
@@ -434,7 +462,7 @@ class SeriesStore:
                 # of listed series reads no history at all.
                 unlisted = staging.put(touched.join(current.select(*series), series, "left_anti"), "unlisted")
                 first = overview_ops.series_stats(self._stored_in(unlisted, self._buckets_of(unlisted)), kind)
-                inserted = classified.where(F.col("status") == "inserted").select(*series, "datetime")
+                inserted = winners.select(*kind.key).join(met.select(*kind.key), list(kind.key), "left_anti")
                 fresh = overview_ops.increment(current, inserted, first, kind)
             else:
                 fresh = overview_ops.recount(current, self._stored_in(touched, buckets), touched, kind)
@@ -482,7 +510,7 @@ class SeriesStore:
             self.data.remove_emptied_partitions([p for p in pairs if p not in kept_pairs])
         fresh = self.overview.read().join(checked_broadcast(targets), series, "left_anti")
         self.overview.replace(fresh)
-        self.feed_log.forget(targets)
+        self.feed_log.forget(targets.withColumn(BUCKET, self.layout.bucket_of(F.col("symbol"), F.col("exchange"))))
         # The report stays readable after this call: it lives in the staging
         # folder, which is left for the session's checkpoint cleanup.
         return report
