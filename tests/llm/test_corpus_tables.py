@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickvault.llm import clustering, manifest, mixing
+from tickvault.llm import clustering, manifest, mixing, near_copies
 from tickvault.llm.staging import for_workers
 
 VECTORS = "vec_id long, embedding array<float>, cluster string"
@@ -169,3 +169,20 @@ def test_pivots_rule_out_centroids():
     every = ((vectors[:, None] - centroids[None]) ** 2).sum(axis=2)
     assert (number == every.argmin(axis=1)).all() and (distance == every.min(axis=1)).all()
     assert compared < every.size / 4
+
+
+def test_connected_documents_are_not_paired(spark):
+    """Six thousand connected documents share a shingle with each other and with a few
+    more; only the few are paired with them."""
+    of = F.when(F.col("id") < 6000, 0).otherwise(F.col("id"))
+    rare = spark.range(6005).select(
+        F.explode(F.expr("array(7L, 8L)")).alias("shingle"),
+        F.col("id").alias("doc_id"),
+        of.cast("long").alias("component"),
+        (F.col("id") % 3 + 20).cast("int").alias("n"),
+    ).withColumn("place", (F.col("shingle") - 6).cast("int"))
+    found = {(r.a, r.b) for r in near_copies._parted_pairs(rare, 80).collect()}
+    size = {k: (k % 3 + 20, k) for k in range(6005)}
+    others = range(6000, 6005)
+    want = {tuple(sorted((a, b), key=size.get)) for a in others for b in range(6005) if a != b}
+    assert found == want

@@ -299,25 +299,30 @@ def _parted_pairs(rare: DataFrame, percent: int) -> DataFrame:
     shingle and can still be alike by ``percent``.
 
     ``a`` has no more shingles than ``b``, so the shared one stands further ahead
-    in ``a``.  The documents of a common shingle are dealt into blocks, and each
-    block meets every other."""
-    shared = (
-        rare.groupBy("shingle")
-        .agg(F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("rows"))
-        .where("first < last")
-        .select("shingle", F.ceil(F.col("rows") / BLOCK_ROWS).cast("int").alias("parts"))
-    )
-    rare = staged(rare.join(staged(shared, "shared-shingles"), "shingle"), "shared-rare-shingles")
-    own, every = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    in ``a``.  The components of each shingle are paired first and only then their
+    documents, so those of one component never meet.  A large component is dealt
+    into blocks."""
+    holders = rare.groupBy("shingle", "component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
+    shared = holders.groupBy("shingle").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first < last")
+    holders = staged(holders.join(shared.select("shingle"), "shingle"), "shingle-components")
+    meeting = holders.select("shingle", F.col("component").alias("own"), "parts").join(
+        holders.select("shingle", F.col("component").alias("other"), F.col("parts").alias("other_parts")), "shingle"
+    ).where("own <> other")
     ahead = F.col("place") <= F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
-    a = rare.where(ahead).select("*", own.alias("part_a"), every.alias("part_b")).alias("a")
-    b = rare.select("*", own.alias("part_b"), every.alias("part_a")).alias("b")
+    a = (
+        rare.where(ahead)
+        .join(meeting.withColumnRenamed("own", "component"), ["shingle", "component"])
+        .select("shingle", "place", "doc_id", "n", "other", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)).alias("part"))
+        .alias("a")
+    )
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("part")
+    b = rare.join(holders, ["shingle", "component"]).select("shingle", "place", "doc_id", "n", F.col("component").alias("other"), part).alias("b")
     most = "1 + least(a.n - a.place, b.n - b.place)"  # shingles they can share, if this is the rarest
     return (
         a.join(
             b,
             F.expr(
-                "a.shingle = b.shingle AND a.part_a = b.part_a AND a.part_b = b.part_b AND a.component <> b.component"
+                "a.shingle = b.shingle AND a.other = b.other AND a.part = b.part"
                 " AND (a.n < b.n OR a.n = b.n AND a.doc_id < b.doc_id)"
                 f" AND {100 + percent} * ({most}) >= {percent} * (a.n + b.n)"
             ),
