@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.ordering import key_of, running_total
 from tickvault.llm.staging import staged
+from tickvault.operators.sizing import checked_broadcast
 
 
 def word_count(text: str) -> Column:
@@ -82,10 +83,12 @@ def mixing_plan(
         "source-targets",
     )
     placed = staged(running_total(drawn, ["source_key", "size_class"], ["draw", "size"], "size"), "ordered-draws")
+    n_sources = sources.count()
     plan, kept = None, ["source_key", "source_size", "target", "whole"]
     for size_class in range(classes.agg(F.coalesce(F.max("size_class"), F.lit(-1))).first()[0], -1, -1):
         own = classes.where(F.col("size_class") == size_class).select("source_key", "class_size")
         shares = state.join(own, "source_key").select("source_key", F.expr("missing * class_size / greatest(rest, 1)").alias("share"))
+        shares = checked_broadcast(shares, n_sources)  # so that a large source is not gathered in one task
         taken = (
             placed.where(F.col("size_class") == size_class)
             .join(shares, "source_key")
