@@ -12,7 +12,7 @@ import os
 import pytest
 from helpers import assert_same_rows, duckdb_over
 
-from tickvault.plans import audits, loads, maintenance, saves
+from tickvault.plans import audits, loads, maintenance, research, saves
 from tickvault.plans.sql import reference_sql
 
 # (job, statement stating its result)
@@ -58,6 +58,12 @@ JOBS = [
     (saves.tick_history_import, "ticks_with_history"),
     (saves.minute_bars_save_from_ticks, "bars_with_built_minutes"),
     (audits.bar_backfill_plan, "bar_history_holes"),
+    (research.bar_version_history, "bar_versions"),
+    (research.market_snapshot, "ticks_at_moment"),
+    (research.bar_opening_quotes, "bars_with_quotes"),
+    (research.tick_stuck_quotes, "quotes_standing_still"),
+    (research.tick_price_spikes, "ticks_far_from_their_day"),
+    (research.store_comparison, "days_that_differ"),
     (maintenance.bar_overview_list, "bar_overview_listed"),
     (maintenance.tick_overview_list, "tick_overview_listed"),
     (maintenance.bar_overview_rebuild, "bar_series_summary"),

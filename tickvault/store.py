@@ -42,6 +42,7 @@ from tickvault.sources.parquet_store import (
     FeedQuarantine,
     OverviewTable,
     distinct_partitions,
+    empty_frame,
 )
 from tickvault.sources.workspace import Staging, path_exists
 
@@ -154,6 +155,31 @@ class SeriesStore:
     def request_counts(self, requests: DataFrame) -> DataFrame:
         return range_ops.request_counts(self.data.read(), requests, self.kind, self.layout)
 
+    def snapshot(self, moment: datetime | str) -> DataFrame:
+        """The last row of every listed series at or before ``moment``, tagged like a load.
+
+        The search goes back from the moment's own period in steps that double, and each
+        step looks only for the series that the later periods don't have.  So old
+        partitions are read for silent series alone.
+        """
+        kind, layout, series = self.kind, self.layout, list(self.kind.series)
+        at = bound_to_store_time(moment, self.store.zone)
+        staging = Staging(self.spark, "snapshot")  # the result reads from it, so it stays
+        missing = staging.put(self.overview.read().where(F.col("start_dt") <= at).select(*series, "start_dt"), "series")
+        data, found, days = self.data.read(), empty_frame(self.spark, kind.schema), 1
+        newest = F.date_add(layout.period_of(kind, at), 1)
+        while oldest := missing.agg(F.min("start_dt")).first()[0]:
+            first = F.date_sub(newest, days)
+            rows = data.where((F.col(PERIOD) >= first) & (F.col(PERIOD) < newest) & (F.col("datetime") <= at))
+            last = rows.join(missing, series, "left_semi").groupBy(*series).agg(F.max_by(F.struct(*kind.column_names), "datetime").alias("last"))
+            last = staging.put(last.select("last.*"), "found")
+            found = found.unionByName(last)
+            if self.spark.range(1).select(first <= layout.period_of(kind, F.lit(oldest))).first()[0]:
+                break
+            missing = staging.put(missing.join(last, series, "left_anti"), "series")
+            newest, days = first, 2 * days
+        return found.withColumn("gateway_name", F.lit(GATEWAY_NAME))
+
     def count_rows(self, **series: str) -> int:
         """Stored rows of one series, or of the whole table without arguments."""
         df = self.data.read()
@@ -479,6 +505,28 @@ class SeriesStore:
         planner when small (its source is a staged table with known size)."""
         return self.data.read_buckets(buckets).join(series, list(self.kind.series), "left_semi")
 
+    def compact(self, file_bytes: int = BYTES_PER_WRITE_TASK) -> int:
+        """Merge the small files of partitions that have more than their size needs, one
+        per ``file_bytes``; returns the number of partitions rewritten.
+
+        Rows and overview stay as they are.  Partitions are replaced whole when the write
+        commits, so a merge that is cut off leaves the old files.
+        """
+        with Staging(self.spark, "compact") as staging:
+            files = self.data.read().select(BUCKET, PERIOD, "_metadata.file_path", "_metadata.file_size").distinct()
+            needed = F.ceil(F.sum("file_size") / file_bytes).cast("int").alias("needed")
+            crowded = files.groupBy(BUCKET, PERIOD).agg(needed, F.count(F.lit(1)).alias("files")).where("files > needed")
+            crowded = staging.put(crowded, "crowded")
+            pairs = distinct_partitions(crowded)
+            if pairs:
+                # Hours of one series stay together, and each part of a partition is one task's.
+                hour = F.expr("extract(HOUR FROM datetime)")
+                part = F.pmod(F.xxhash64(*self.kind.series, F.to_date("datetime"), hour), F.col("needed"))
+                rows = self.data.read_partitions(pairs).join(crowded.select(BUCKET, PERIOD, "needed"), [BUCKET, PERIOD])
+                tasks = crowded.agg(F.sum("needed")).first()[0]
+                self.data.write_partitions(rows.withColumn("part", part).repartition(tasks, BUCKET, PERIOD, "part"))
+            return len(pairs)
+
     # ---------------------------------------------------------------- deletes
     def delete_series(self, deletes: DataFrame) -> DataFrame:
         """Apply whole-series delete requests (``delete_id``, ``kind``,
