@@ -135,15 +135,17 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept.
 
-    Rows that repeat both id and text leave one.  A row with a null id always
+    Rows that repeat both id and text leave one; where an id stands on several texts,
+    each text is judged on its own.  A row with a null id always
     stays, since no decision can name it.
     """
     found = staged(exact_copies(docs, id_column, text_column).withColumnRenamed("doc_id", id_column), "exact-copies")
+    repeated = staged(found.groupBy(id_column).count().where(f"count > 1 AND {id_column} IS NOT NULL").select(id_column), "repeated-ids")
     rest = docs.join(found.where("NOT kept").select(id_column).distinct(), id_column, "left_anti")
-    repeated = staged(found.where("kept").groupBy(id_column).count().where("count > 1").select(id_column), "repeated-ids")
     if repeated.isEmpty():
         return rest.select(docs.columns)
     digest = "__text_digest"
-    again = rest.join(repeated, id_column, "left_semi").withColumn(digest, F.sha2(normalised(text_column), 256))
-    once = again.dropDuplicates([id_column, digest]).select(docs.columns)
+    kept = found.where("kept").select(id_column, F.col("text_sha256").alias(digest)).distinct()
+    again = docs.join(repeated, id_column, "left_semi").withColumn(digest, F.sha2(normalised(text_column), 256))
+    once = again.join(kept, [id_column, digest], "left_semi").dropDuplicates([id_column, digest]).select(docs.columns)
     return rest.join(repeated, id_column, "left_anti").select(docs.columns).union(once)
