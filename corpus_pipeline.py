@@ -8,6 +8,8 @@ Every stage's result is written as Parquet before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,18 @@ from tickvault.llm.tokens import tokenizer_path
 from tickvault.sources.tables import table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows with a null id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is among those that ``dropped`` finds.
+
+    Where ids repeat or several are null, rows are numbered for the search, so that each
+    is judged by its own text."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        found = dropped(docs).select("doc_id").distinct()
+        return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    row = "__row_number"
+    numbered = staged(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = dropped(numbered.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row)).distinct()
+    return numbered.join(found, row, "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,12 +52,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word runs."""
-    return _without(docs, near_copies.near_copies(for_workers(docs)).where("NOT kept"))
+    return _without(for_workers(docs), lambda rows: near_copies.near_copies(rows).where("NOT kept"))
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table."""
-    return _without(docs, contamination.contaminated(docs, spark.read.parquet(table_path(folder, "benchmark"))))
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return _without(docs, lambda rows: contamination.contaminated(rows, items))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
