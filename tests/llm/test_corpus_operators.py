@@ -266,6 +266,15 @@ def test_page_markup():
         pages.page_blocks(odd)
 
 
+@pytest.mark.parametrize("name", ["no-sidebar", "content-sidebar-wrap", "search-page", "category-social"])
+def test_a_wrapper_does_not_take_its_article_along(name):
+    inside = '<nav>menu</nav><article><p>Main text.</p><div class="share">no</div></article><div class="sidebar">side</div>'
+    assert pages.page_blocks(f'<body><div class="{name}">{inside}</div></body>')[0] == ["Main text."]
+    both = '<article>One</article><div class="related"><article>teaser</article></div>'
+    assert pages.page_blocks(both)[0] == ["One"]
+    assert pages.page_blocks("<main><h1>Title</h1><article>super<wbr>man</article></main><p>x</p>")[0] == ["Title", "superman"]
+
+
 def test_templates_of_a_large_host_count_over_all_its_pages(spark, monkeypatch):
     monkeypatch.setattr(pages, "PAGES_TOGETHER", 8)  # 400 pages are then compared in 50 parts
     slogan, rare = "the finest shop in town since nineteen hundred and ten", "two pages alone quote this line of nine words"

@@ -54,18 +54,20 @@ _AWAY_WORDS = {
     "related", "reply", "replies", "respond", "responses", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget",
 }  # fmt: words of class, id and role that name page furniture
+_NAMED, _HIDDEN = 1, 2
 
 
-def _marked(attributes: str) -> tuple[bool, bool]:
-    """Whether an element's attributes name furniture, and the main text."""
-    away = main = False
+def _marked(attributes: str) -> tuple[int, bool]:
+    """How surely an element's attributes name furniture (``_HIDDEN``, ``_NAMED`` or 0),
+    and whether they name the main text."""
+    away, main = 0, False
     for name, value in _MARK.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            away = True
+            away = _HIDDEN
         elif name in ("class", "id", "role"):
             words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-            away |= bool(words & _AWAY_WORDS)
+            away = max(away, _NAMED if words & _AWAY_WORDS else 0)
             main |= name == "role" and value == "main"
         elif name == "itemprop":
             main |= value == "articleBody"
@@ -74,22 +76,27 @@ def _marked(attributes: str) -> tuple[bool, bool]:
 
 def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
     """Blocks of text in page order without marked furniture, and whether each
-    lies in the page's article.  If there is an article, nothing else counts."""
-    blocks: list[tuple[str, int]] = []
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # element, away, 0 page / 1 main / 2 article
+    lies in the page's article.  If there is an article or main part, nothing else counts.
+
+    A class like ``no-sidebar`` may stand on an element that holds the article itself.  So
+    articles within elements that only their names mark are kept aside, and they count if the
+    page has no other."""
+    blocks: list[tuple[str, int, int]] = []
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, away, 0 page / 1 main / 2 article
     held: list[str] = []
-    leaf_away, at, page = False, 0, page or ""
+    leaf_away, at, page = 0, 0, page or ""
 
     def close_block():
         text = " ".join("".join(held).split())
         if text:
-            blocks.append((text, stack[-1][2]))
+            blocks.append((text, *stack[-1][1:]))
         held.clear()
 
     while at < len(page):
         tag = _TAG.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
-        if text and not (stack[-1][1] or leaf_away):
+        _, away, level = stack[-1]
+        if text and not leaf_away and (not away or away == _NAMED and level):
             held.append(html_entities.unescape(text))
         if not tag:
             break
@@ -101,28 +108,32 @@ def page_blocks(page: str | None) -> tuple[list[str], list[bool]]:
             end = re.compile(f"</{name}\\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name in _VOID:
-            held.append(" ")
+            held.append("" if name == "wbr" else " ")  # wbr only allows a break inside a word
         elif name in _LEAF:
             close_block()
-            leaf_away = not closing and "=" in tag[3] and _marked(tag[3])[0]
+            leaf_away = 0 if closing or "=" not in tag[3] else _marked(tag[3])[0]
         elif name in _BOX or name in _INLINE_BOX:
             if name in _BOX:
                 close_block()
-                leaf_away = False
+                leaf_away = 0
             if closing:
                 opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), None)
                 if opened:
                     del stack[opened:]
             else:
-                away, main = _marked(tag[3]) if tag[3] else (False, False)
-                _, above, level = stack[-1]
-                away |= above or name in _AWAY or name == "header" and level < 2
-                level = max(level, 2 if name == "article" or main and level else 1 if name == "main" or main else 0)
-                stack.append((name, away and name not in ("html", "body"), level))
+                own, main = _marked(tag[3]) if tag[3] else (0, False)
+                _, above, outer = stack[-1]
+                level = max(outer, 2 if name == "article" or main and outer else 1 if name == "main" or main else 0)
+                if name in _AWAY or name == "header" and outer < 2 or own and outer and level == outer:
+                    own = _HIDDEN  # by its element, or furniture within the main text
+                stack.append((name, 0 if name in ("html", "body") else max(own, above), level))
     close_block()
-    level = max((of for _, of in blocks), default=0)
-    kept = [text for text, of in blocks if of == level]
-    return kept, [level > 0] * len(kept)
+    found = [(text, level) for text, away, level in blocks if not away]
+    if not any(level for _, level in found):
+        found = [(text, level) for text, away, level in blocks if away] or found
+    most = max((level for _, level in found), default=0)
+    kept = [(text, level) for text, level in found if level or not most]
+    return [text for text, _ in kept], [0 < level == most for _, level in kept]
 
 
 def repeated_runs(words: np.ndarray, page: np.ndarray, on_host: np.ndarray | None = None) -> np.ndarray:
