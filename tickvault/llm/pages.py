@@ -177,9 +177,13 @@ def run_hashes(vocabulary: Iterable[str], words: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def runs_of_part(pages: list[list[str]], counted: list[bool]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of distinct pages, sorted, and on how many of the
-    ``counted`` pages each stands."""
+def runs_of_part(pages: list[list[str]], counted: list[bool], in_article: list[bool]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the runs of distinct pages that other parts of the host need to know,
+    sorted, and on how many of the ``counted`` pages each stands.
+
+    Within articles only runs on most pages of a host matter.  Such runs repeat within
+    each part, so a run that only one page of a part has, inside its article, is left out.
+    """
     vocabulary: dict[str, int] = {}
     numbered = [[vocabulary.setdefault(w, len(vocabulary)) for block in blocks for w in block.split()] for blocks in pages]
     runs, page = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -187,9 +191,13 @@ def runs_of_part(pages: list[list[str]], counted: list[bool]) -> tuple[np.ndarra
     for k, end in enumerate(np.cumsum([len(own) for own in numbered])):
         own = np.unique(hashes[end - len(numbered[k]) : max(end - len(numbered[k]), end - LONG_RUN + 1)])
         runs.append(own)
-        page.append(np.full(len(own), int(counted[k])))
+        page.append(np.full(len(own), k))
     found, which = np.unique(np.concatenate(runs), return_inverse=True)
-    return found, np.bincount(which, np.concatenate(page), len(found)).astype(np.int64)
+    page = np.concatenate(page)
+    on_pages = np.bincount(which, np.array([*counted, 0])[page], len(found)).astype(np.int64)
+    outside = np.bincount(which, ~np.array([*in_article, True])[page], len(found)) > 0
+    shared = outside | (np.bincount(which, minlength=len(found)) > 1)
+    return found[shared], on_pages[shared]
 
 
 def without_boilerplate(
@@ -249,7 +257,7 @@ def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
         found = []
         for (host, part), own in batch.groupby(["host", "part"]):
             own = own.drop_duplicates("content")
-            runs, on_pages = runs_of_part(own["blocks"].map(list).tolist(), own["counted"].tolist())
+            runs, on_pages = runs_of_part(own["blocks"].map(list).tolist(), own["counted"].tolist(), own["all_in_article"].tolist())
             slices = -(-int(own["parts"].iloc[0]) // PARTS_TOGETHER)
             of_run = runs % np.uint64(slices)
             for k in range(slices):
@@ -268,7 +276,11 @@ def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
 
     return (
         pages.join(staged(again, "pages-counted-elsewhere"), ["host", "content", "part"], "left")
-        .select("host", "part", "parts", "content", "blocks", F.coalesce("counted", F.lit(True)).alias("counted"))
+        .select(
+            "host", "part", "parts", "content", "blocks",
+            F.forall("in_article", lambda inside: inside).alias("all_in_article"),
+            F.coalesce("counted", F.lit(True)).alias("counted"),
+        )
         .groupBy(together.alias("together"))
         .applyInPandas(count, RUN_SCHEMA)
         .groupBy("host", "slice")
