@@ -246,7 +246,8 @@ def without_boilerplate(
 
 def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
     """Runs that several parts of a large host share (``RUN_SCHEMA``): for each part
-    its own ones, with the number of distinct pages of the whole host they stand on.
+    its own ones, with the number of distinct pages of the whole host they stand on, and
+    the largest such number (``most``) among all runs of the slice.
 
     A page that several parts have counts in the first of them."""
     places = pages.groupBy("host", "content", "part").agg(F.lit(1).alias("one"))
@@ -272,7 +273,8 @@ def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
         total = np.bincount(which, np.concatenate(own)).astype(np.int32)[which]
         total = np.split(total, np.cumsum([len(part) for part in runs])[:-1])
         more = [t > o for t, o in zip(total, own)]
-        return batch.assign(runs=[x[m].tobytes() for x, m in zip(runs, more)], on_pages=[t[m].tobytes() for t, m in zip(total, more)])
+        most = max((int(t.max(initial=0)) for t in total), default=0)
+        return batch.assign(most=most, runs=[x[m].tobytes() for x, m in zip(runs, more)], on_pages=[t[m].tobytes() for t, m in zip(total, more)])
 
     return (
         pages.join(staged(again, "pages-counted-elsewhere"), ["host", "content", "part"], "left")
@@ -284,7 +286,7 @@ def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
         .groupBy(together.alias("together"))
         .applyInPandas(count, RUN_SCHEMA)
         .groupBy("host", "slice")
-        .applyInPandas(add, RUN_SCHEMA)
+        .applyInPandas(add, f"{RUN_SCHEMA}, most int")
     )
 
 
@@ -335,10 +337,18 @@ def main_texts(pages: DataFrame) -> DataFrame:
     of_large = blocks.where("parts > 1")
     on_host = staged(of_large.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("on_host")), "host-sizes")
     runs = staged(_host_runs(of_large, together), "host-runs")
-    return (
-        blocks.join(on_host, "host", "left")
+    # Where all text lies in articles and no run stands on most pages, nothing can go.
+    only_articles = of_large.groupBy("host").agg(F.bool_and(F.forall("in_article", lambda inside: inside)).alias("only_articles"))
+    widest = runs.groupBy("host").agg(F.max("most").alias("most"))
+    limit = F.greatest(F.lit(2 * SHARED_BY), F.floor(F.col("on_host") / 2))
+    settled = only_articles.where("only_articles").join(on_host, "host").join(widest, "host", "left").where(F.coalesce("most", F.lit(0)) < limit)
+    settled = staged(settled.select("host"), "settled-hosts")
+    whole = blocks.join(settled, "host", "left_semi").select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
+    return whole.union(
+        blocks.join(settled, "host", "left_anti")
+        .join(on_host, "host", "left")
         .select("page_id", "url", "host", "part", "blocks", "in_article", F.coalesce("on_host", F.lit(0)).alias("on_host"))
         .groupBy(together.alias("together"))
-        .cogroup(runs.groupBy(together.alias("together")))
+        .cogroup(runs.join(settled, "host", "left_anti").drop("most").groupBy(together.alias("together")))
         .applyInPandas(compare, "page_id long, url string, text string")
     )
