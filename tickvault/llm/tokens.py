@@ -59,10 +59,16 @@ def _load(path: str):
 
 class WordEncoder:
     """Ids of whole texts for tokenizers that fold ASCII case and drop white
-    space, as little-endian unsigned 32-bit integers."""
+    space, as little-endian unsigned 32-bit integers.
+
+    As in the library's default call, the exact name of a control token in a text
+    becomes that token."""
 
     def __init__(self, path: str):
         self.tokenizer = _load(path)
+        controls = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.controls = {name: np.array([i], "<u4").tobytes() for name, i in controls.items()}
+        self.control = re.compile("|".join(map(re.escape, sorted(controls, key=len, reverse=True))) or "(?!)")
         self.words = RecentlyUsed(self._encode)
 
     def _encode(self, word: bytes) -> bytes:
@@ -74,8 +80,15 @@ class WordEncoder:
             return np.array([t.id for t in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.encode("utf-8").lower().split()))
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.words.__getitem__, (text or "").encode("utf-8").lower().split()))
+        text, ids, end = text or "", [], 0
+        for name in self.control.finditer(text):
+            ids += self._plain(text[end : name.start()]), self.controls[name.group()]
+            end = name.end()
+        return b"".join([*ids, self._plain(text[end:])])
 
 
 class SpanEncoder:
