@@ -6,8 +6,9 @@ error, phone numbers without a country code, addresses spelled out, and
 credentials.  Labelers (the strict pattern, a gazetteer, the words before, the
 shape) vote on every candidate.  Expectation-maximisation estimates from their
 agreement how reliable each labeler is for each kind, and how likely each vote
-pattern marks personal data.  A span classifier trained on these estimates
-decides on the loose candidates; strict spans always stay.
+pattern marks personal data.  A span classifier trained on these estimates, which also
+sees traits that no labeler votes on, decides on the loose candidates; strict spans
+always stay.
 
 Texts are only touched by DataFrame expressions.  The estimation works on counts
 of vote patterns, a table whose size does not depend on the number of texts.
@@ -16,7 +17,9 @@ of vote patterns, a table whose size does not depend on the number of texts.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 STRICT = {
     "email": f"(?:\\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\\.[A-Za-z0-9-]++)++",
     "ip": "(?<![0-9])[0-9]++\\.[0-9]++\\.[0-9]++\\.[0-9]++",
-    "card": "[0-9](?:[ -]?[0-9])++",
+    "card": "[0-9](?:[ -]?[0-9]){12,}+",  # runs of fewer digits are never cards
     "phone": "\\+[0-9][ ().0-9-]+[0-9]",
 }
 LOOSE = {
@@ -61,16 +64,31 @@ SHAPE = {
     "secret": "^(?:[0-9a-f]{16,}|[A-Z0-9]{16,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9]).*)$",
 }
 BEFORE = 24
+GROUP = 256  # parts of a text whose lengths are added up as one
 SPAN = "struct<start:int,end:int,body:string,before:string>"
 
 
+def _totals(lengths: str) -> Column:
+    """What stands before each group of ``GROUP`` parts, from the lengths of all parts."""
+    last = f"least((g + 1) * {GROUP}, size({lengths})) - 1"
+    group = f"aggregate(sequence(g * {GROUP}, {last}), 0, (n, i) -> n + {lengths}[i])"
+    return F.expr(
+        f"""aggregate(sequence(0, (size({lengths}) - 1) div {GROUP}), array(0),
+              (totals, g) -> concat(totals, array(element_at(totals, -1) + {group})))"""
+    )
+
+
 def _spans(parts: str) -> Column:
     """Every second part of a text that was split around its matches, with its
     place in code points and the characters before it."""
+
+    def end_of(k: str) -> str:
+        own = f"aggregate(sequence({k} - {k} % {GROUP}, {k}), 0, (n, i) -> n + {parts}_n[i])"
+        return f"{parts}_totals[{k} div {GROUP}] + {own}"
+
     return F.expr(
         f"""transform(sequence(1, size({parts}) div 2), k -> struct(
-              aggregate(slice({parts}_n, 1, 2 * k - 1), 0, (n, x) -> n + x) AS start,
-              aggregate(slice({parts}_n, 1, 2 * k), 0, (n, x) -> n + x) AS end,
+              {end_of("(2 * k - 2)")} AS start, {end_of("(2 * k - 1)")} AS end,
               {parts}[2 * k - 1] AS body, right({parts}[2 * k - 2], {BEFORE}) AS before))"""
     )
 
@@ -82,8 +100,9 @@ def _with_matches(texts: DataFrame, name: str, pattern: str, trigger: str) -> Da
     return (
         texts.withColumn(parts, F.when(has, F.split(marked, "\x01")))
         .withColumn(f"{parts}_n", F.transform(parts, F.length))
+        .withColumn(f"{parts}_totals", F.when(F.size(parts) > 1, _totals(f"{parts}_n")))
         .withColumn(name, F.when(F.size(parts) > 1, _spans(parts)).otherwise(F.array().cast(f"array<{SPAN}>")))
-        .drop(parts, f"{parts}_n")
+        .drop(parts, f"{parts}_n", f"{parts}_totals")
     )
 
 
@@ -125,6 +144,26 @@ def _votes(kind: str, span: Column, strict: bool) -> list[Column]:
     ]
 
 
+def _traits(span: Column) -> list[Column]:
+    """What the classifier sees beside the votes, 0 or 1 each."""
+    body, before = span["body"], span["before"]
+    seen = [before.rlike("[:=] ?$"), body.rlike("(.)\\1\\1\\1"), F.length(body) > 24]
+    return [F.when(trait, 1).otherwise(0) for trait in seen]
+
+
+def _overlaps(spans: str, span: Column) -> Column:
+    """Whether ``span`` meets one of ``spans``, a column of spans in order that don't
+    meet each other.  Found by bisection, as a long text can hold very many."""
+
+    def step(below: Column, bit: Column) -> Column:
+        more = below + bit
+        return F.when((more <= F.size(spans)) & (F.get(F.col(spans), more - 1)["start"] < span["end"]), more).otherwise(below)
+
+    bits = F.array(*[F.lit(1 << k) for k in reversed(range(30))])
+    begun = F.aggregate(bits, F.lit(0), step)
+    return F.coalesce(F.get(F.col(spans), begun - 1)["end"] > span["start"], F.lit(False))
+
+
 def estimate_votes(counts: dict[tuple[int, ...], int], rounds: int = 40) -> dict[tuple[int, ...], float]:
     """Chance that a vote pattern marks personal data, by expectation-
     maximisation over labelers that err independently."""
@@ -145,18 +184,15 @@ def estimate_votes(counts: dict[tuple[int, ...], int], rounds: int = 40) -> dict
     return chance
 
 
-def train_classifier(chance: dict[tuple[int, ...], float], counts: dict[tuple[int, ...], int]) -> list[float]:
-    """Weights of a logistic span classifier (a constant, then one per labeler)
-    fitted to the estimated chances, each pattern weighted by its share."""
-    weights, total = [0.0, 0.5, 0.5, 0.5, 0.5], sum(counts.values())
-    for _ in range(2000 if total else 0):
-        slope = [0.002 * w for w in weights]
-        for votes, n in counts.items():
-            row = (1, *votes)
-            off = 1 / (1 + math.exp(-sum(w * x for w, x in zip(weights, row)))) - chance[votes]
-            slope = [s + n / total * off * x for s, x in zip(slope, row)]
-        weights = [w - 0.5 * s for w, s in zip(weights, slope)]
-    return weights
+def train_classifier(rows: list[tuple[int, ...]], chances: list[float], counts: list[int]) -> list[float]:
+    """Weights of a logistic span classifier (a constant, then one per vote and trait)
+    fitted to the estimated chances, each row weighted by its share."""
+    seen = np.array([(1, *row) for row in rows], float)
+    share, weights = np.array(counts) / sum(counts), np.r_[0, np.full(4, 0.5), np.zeros(seen.shape[1] - 5)]
+    for _ in range(2000):
+        off = 1 / (1 + np.exp(-seen @ weights)) - chances
+        weights = weights - 0.5 * (0.002 * weights + (share * off) @ seen)
+    return weights.tolist()
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -185,7 +221,7 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             F.filter(f"{'strict' if strict else 'loose'}_{kind}", fits),
             lambda s: F.struct(
                 s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-                F.array(*_votes(kind, s, strict)).alias("votes"),
+                F.array(*_votes(kind, s, strict)).alias("votes"), F.array(*_traits(s)).alias("traits"),
             ),
         )  # fmt: one struct per candidate
 
@@ -199,21 +235,32 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     patterns = (
         candidates.select(F.explode(F.concat("strict", "loose")).alias("span"))
-        .groupBy("span.kind", "span.votes")
+        .groupBy("span.kind", "span.votes", "span.traits")
         .count()
-        .collect()  # at most 81 vote patterns for each of five kinds
+        .collect()  # at most 81 vote patterns with 8 sets of traits for each of five kinds
     )
-    accepted = []
+    weights = {}
     for kind in LOOSE:
-        counts = {tuple(p["votes"]): p["count"] for p in patterns if p["kind"] == kind}
-        weights = train_classifier(estimate_votes(counts), counts)
-        accepted += [(kind, v) for v in counts if weights[0] + sum(w * x for w, x in zip(weights[1:], v)) > 0]
+        own, votes = sorted(p for p in patterns if p["kind"] == kind), Counter()
+        for p in own:
+            votes[tuple(p["votes"])] += p["count"]
+        if own:
+            chance = estimate_votes(votes)
+            rows = [(*p["votes"], *p["traits"]) for p in own]
+            weights[kind] = train_classifier(rows, [chance[row[:4]] for row in rows], [p["count"] for p in own])
 
     def is_added(span: Column) -> Column:
         likely = F.lit(False)
-        for kind, votes in accepted:
-            likely = likely | ((span["kind"] == kind) & (span["votes"] == F.array(*map(F.lit, votes))))
-        return likely & ~F.exists("strict", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+        for kind, (constant, *of_seen) in weights.items():
+            seen = [span["votes"][k] for k in range(4)] + [span["traits"][k] for k in range(3)]
+            score = sum((F.lit(w) * x for w, x in zip(of_seen, seen)), F.lit(constant))
+            likely = likely | ((span["kind"] == kind) & (score > 0))
+        for kind in KINDS:
+            likely = likely & ~_overlaps(f"strict_{kind}", span)
+        return likely
+
+    for kind in KINDS:
+        candidates = candidates.withColumn(f"strict_{kind}", F.expr(f"filter(strict, s -> s.kind = '{kind}')"))
 
     def bare(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(*[s[f].alias(f) for f in ("start", "rank", "end", "kind")]))
