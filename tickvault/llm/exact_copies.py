@@ -1,11 +1,11 @@
 """Exact copies, found by counting quotient filters and byte verification.
 
-Every text has a 64-bit fingerprint.  Its upper part (the quotient) names a
-slot, its lower part (the remainder) is kept in the slot together with a count.
-Each task builds such a filter of its own rows; filters merge without loss by
-adding the counts of equal remainders in sorted order.  Only fingerprints that
-occur more than once can belong to copies; their texts are then compared byte
-by byte.
+Every text has a 64-bit fingerprint.  Its upper part (the quotient) names a slot of a
+filter; only the lower part (the remainder) is stored, in the order of the slots, so the
+place of a remainder gives back its quotient.  Each task builds filters of its own rows;
+filters merge without loss by their sorted remainders, adding the counts of equal ones.
+Only fingerprints that occur more than once can belong to copies; their texts are then
+compared byte by byte.
 
 Texts are equal when they are identical after each run of ASCII white space has
 become one space.  Null counts as the empty text, and empty texts are copies of
@@ -15,6 +15,7 @@ each other.  Rows that share an id are counted like any others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tickvault.llm.staging import staged
 
-REMAINDER_BITS = 40
 ROWS_PER_SLICE = 250_000
-SLICE_SCHEMA = "slice long, quotients binary, remainders binary, counts binary"
+FILTER_SCHEMA = "slice long, entries long, marks binary, remainders binary, repeats binary"
+REPEAT = np.dtype([("entry", "<u4"), ("count", "<u8")])
 
 
 def normalised(text: str) -> Column:
@@ -40,69 +41,86 @@ def merge_sorted(fingerprints: np.ndarray, counts: np.ndarray) -> tuple[np.ndarr
     return fingerprints[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-class QuotientFilter:
-    """Sorted (quotient, remainder, count) entries of a set of fingerprints."""
+class QuotientFilter(NamedTuple):
+    """Fingerprints of one slice, which is named by their first ``slice_bits`` bits.
 
-    def __init__(self, quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray):
-        self.quotients, self.remainders, self.counts = quotients, remainders, counts
+    ``marks`` has a set bit for every slot, followed by an unset one for each of its
+    entries.  ``remainders`` has the entries' lower bits, without gaps.  There are about
+    as many slots as entries, so an entry takes two bits more than its remainder.
+    ``repeats`` has the counts above one.
+    """
 
-    @classmethod
-    def of(cls, fingerprints: np.ndarray, counts: np.ndarray | None = None) -> "QuotientFilter":
-        counts = np.ones(len(fingerprints), np.int64) if counts is None else counts
-        keys, counts = merge_sorted(fingerprints.astype(np.uint64), counts)
-        return cls(keys >> np.uint64(REMAINDER_BITS), keys & np.uint64((1 << REMAINDER_BITS) - 1), counts)
-
-    def fingerprints(self) -> np.ndarray:
-        return (self.quotients << np.uint64(REMAINDER_BITS)) | self.remainders
-
-    def merged(self, other: "QuotientFilter") -> "QuotientFilter":
-        return QuotientFilter.of(
-            np.concatenate([self.fingerprints(), other.fingerprints()]), np.concatenate([self.counts, other.counts])
-        )
-
-    def slices(self, n: int) -> Iterator[tuple]:
-        """The filter cut at quotient bounds into ``n`` slices of one width;
-        remainders take five bytes each."""
-        of_entry = (self.quotients * np.uint64(n)) >> np.uint64(64 - REMAINDER_BITS)
-        cuts = np.flatnonzero(np.r_[True, of_entry[1:] != of_entry[:-1], True]) if len(of_entry) else []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            remainders = self.remainders[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, : REMAINDER_BITS // 8]
-            yield (
-                int(of_entry[a]),
-                self.quotients[a:b].astype("<u4").tobytes(),
-                remainders.tobytes(),
-                self.counts[a:b].astype("<u4").tobytes(),
-            )
+    slice: int
+    entries: int
+    marks: bytes
+    remainders: bytes
+    repeats: bytes
+
+    @staticmethod
+    def widths(entries: int, slice_bits: int) -> tuple[int, int]:
+        """Bits of a quotient and of a remainder."""
+        quotient = max(1, entries.bit_length() - 1)
+        return quotient, 64 - slice_bits - quotient
 
     @classmethod
-    def read(cls, quotients: bytes, remainders: bytes, counts: bytes) -> "QuotientFilter":
-        wide = np.zeros((len(counts) // 4, 8), np.uint8)
-        wide[:, : REMAINDER_BITS // 8] = np.frombuffer(remainders, np.uint8).reshape(-1, REMAINDER_BITS // 8)
-        return cls(
-            np.frombuffer(quotients, "<u4").astype(np.uint64),
-            wide.view("<u8").ravel().astype(np.uint64),
-            np.frombuffer(counts, "<u4").astype(np.int64),
-        )
+    def of(cls, fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int) -> "QuotientFilter":
+        """A filter of distinct fingerprints of one slice in ascending order."""
+        quotient_bits, width = cls.widths(len(fingerprints), slice_bits)
+        slots = np.arange(1 << quotient_bits)
+        quotients = (fingerprints >> np.uint64(width)) & np.uint64(len(slots) - 1)
+        marks = np.zeros(len(slots) + len(fingerprints), np.uint8)
+        marks[slots + np.searchsorted(quotients, slots.astype(np.uint64))] = 1
+        bits = np.unpackbits(fingerprints.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)[:, 64 - width :]
+        again = np.flatnonzero(counts > 1)
+        repeats = np.zeros(len(again), REPEAT)
+        repeats["entry"], repeats["count"] = again, counts[again]
+        first = int(fingerprints[0]) >> (64 - slice_bits)
+        return cls(first, len(fingerprints), np.packbits(marks).tobytes(), np.packbits(bits).tobytes(), repeats.tobytes())
+
+    def read(self, slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints in ascending order, and their counts."""
+        quotient_bits, width = self.widths(self.entries, slice_bits)
+        marks = np.unpackbits(np.frombuffer(self.marks, np.uint8), count=(1 << quotient_bits) + self.entries)
+        quotients = (np.cumsum(marks)[marks == 0] - 1).astype(np.uint64)
+        bits = np.zeros((self.entries, 64), np.uint8)
+        bits[:, 64 - width :] = np.unpackbits(np.frombuffer(self.remainders, np.uint8), count=self.entries * width).reshape(-1, width)
+        remainders = np.packbits(bits, axis=1).view(">u8").ravel().astype(np.uint64)
+        counts, repeats = np.ones(self.entries, np.int64), np.frombuffer(self.repeats, REPEAT)
+        counts[repeats["entry"]] = repeats["count"]
+        upper = np.uint64(self.slice << (64 - slice_bits) if slice_bits else 0)
+        return upper | (quotients << np.uint64(width)) | remainders, counts
+
+
+def filters_of(fingerprints: np.ndarray, slice_bits: int) -> Iterator[QuotientFilter]:
+    """Filters of any fingerprints, one for each slice that has some."""
+    keys, counts = merge_sorted(fingerprints, np.ones(len(fingerprints), np.int64))
+    slices = keys >> np.uint64(64 - slice_bits) if slice_bits else np.zeros(len(keys), np.uint64)
+    cuts = np.flatnonzero(np.r_[True, slices[1:] != slices[:-1], True]) if len(keys) else []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield QuotientFilter.of(keys[a:b], counts[a:b], slice_bits)
+
+
+def merged(filters: list[QuotientFilter], slice_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints and counts of all filters of one slice together."""
+    keys, counts = zip(*(own.read(slice_bits) for own in filters))
+    return merge_sorted(np.concatenate(keys), np.concatenate(counts))
 
 
 def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
     """Values of the one long column that occur in more than one row."""
-    slices = max(1, rows // ROWS_PER_SLICE)
+    slice_bits = (rows // ROWS_PER_SLICE).bit_length()
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = QuotientFilter.of(np.zeros(0, np.uint64))
-        for batch in batches:
-            held = held.merged(QuotientFilter.of(batch.iloc[:, 0].to_numpy(np.int64).view(np.uint64)))
-        yield pd.DataFrame(held.slices(slices), columns=["slice", "quotients", "remainders", "counts"])
+        own = [batch.iloc[:, 0].to_numpy(np.int64).view(np.uint64) for batch in batches]
+        if own:
+            yield pd.DataFrame(filters_of(np.concatenate(own), slice_bits), columns=QuotientFilter._fields)
 
     def merge(batch: pd.DataFrame) -> pd.DataFrame:
-        parts = [QuotientFilter.read(*row) for row in batch[["quotients", "remainders", "counts"]].itertuples(index=False)]
-        whole = QuotientFilter.of(
-            np.concatenate([p.fingerprints() for p in parts]), np.concatenate([p.counts for p in parts])
-        )
-        return pd.DataFrame({"fingerprint": whole.fingerprints()[whole.counts > 1].view(np.int64)})
+        stored = batch[list(QuotientFilter._fields)].itertuples(index=False, name=None)
+        keys, counts = merged([QuotientFilter(*row) for row in stored], slice_bits)
+        return pd.DataFrame({"fingerprint": keys[counts > 1].view(np.int64)})
 
-    return fingerprints.mapInPandas(build, SLICE_SCHEMA).groupBy("slice").applyInPandas(merge, "fingerprint long")
+    return fingerprints.mapInPandas(build, FILTER_SCHEMA).groupBy("slice").applyInPandas(merge, "fingerprint long")
 
 
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
