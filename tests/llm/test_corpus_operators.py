@@ -22,7 +22,7 @@ def plain_encoder(name):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = name == BYTES  # spans treat names of control tokens as text
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False)
 
 
@@ -51,15 +51,26 @@ def test_exact_copies(documents, no_documents):
     assert exact_copies.exact_copies(no_documents).count() == exact_copies.without_copies(no_documents).count() == 0
 
 
-def test_quotient_filters_merge_without_loss():
+@pytest.mark.parametrize("slice_bits", [0, 1, 5])
+def test_quotient_filters_merge_without_loss(slice_bits):
     values = np.random.default_rng(1).integers(0, 1 << 64, 5000, np.uint64)
     values = np.concatenate([values, values[:700], values[:3], np.array([0, (1 << 64) - 1] * 2, np.uint64)])
-    parts = [exact_copies.QuotientFilter.of(p) for p in np.array_split(values, 7)]
-    whole = exact_copies.QuotientFilter.of(np.zeros(0, np.uint64))
-    for part in parts:
-        for _, *stored in part.slices(5):
-            whole = whole.merged(exact_copies.QuotientFilter.read(*stored))
-    assert dict(zip(whole.fingerprints().tolist(), whole.counts.tolist())) == Counter(values.tolist())
+    of_slice = defaultdict(list)
+    for part in np.array_split(values, 7):
+        for own in exact_copies.filters_of(part, slice_bits):
+            of_slice[own.slice].append(own)
+    found = {}
+    for filters in of_slice.values():
+        keys, counts = exact_copies.merged(filters, slice_bits)
+        assert (keys[1:] > keys[:-1]).all()
+        found |= dict(zip(keys.tolist(), counts.tolist()))
+    assert len(of_slice) == 1 << slice_bits and found == Counter(values.tolist())
+
+
+def test_a_quotient_filter_is_smaller_than_its_fingerprints():
+    values = np.random.default_rng(2).integers(0, 1 << 64, 100_000, np.uint64)
+    (own,) = exact_copies.filters_of(values, 0)
+    assert len(own.marks) + len(own.remainders) + len(own.repeats) < 0.8 * values.nbytes
 
 
 @pytest.mark.parametrize("by_bit", [False, True])
@@ -224,6 +235,26 @@ def test_contamination_when_a_document_lacks_the_smallest_hashes(spark):
     assert [(r.n_shingles, r.n_shared) for r in found] == [(60, 48)]
 
 
+def test_contamination_with_an_opening_phrase_that_all_items_share(spark):
+    opening = "choose the best answer to the following question"
+    items = [(k, f"{opening} " + " ".join(f"q{k}w{j}" for j in range(12))) for k in range(2000)]
+    texts = [(1, opening + " of the day"), (2, "before " + items[7][1] + " after"), (3, None), (4, items[1999][1].upper())]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = contamination.contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 7), (4, 1999)]
+
+
+def test_personal_data_in_a_very_long_text(spark):
+    # Made-up numbers and addresses, far more than one group of parts holds.
+    parts = [f"+1 555 01{k % 10} {k:04} and a{k}@b.example, 555-010-{k:04}; {k}" for k in range(9000)]
+    text = "\n".join(parts)
+    (found,) = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    mails = [(m.start(), m.end()) for m in re.finditer(r"a[0-9]+@b\.example", text)]
+    assert [(s.start, s.end) for s in found.base if s.kind == "email"] == mails
+    phones = [(m.start(), m.end()) for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)]
+    assert [(s.start, s.end) for s in found.base if s.kind == "phone"] == phones
+
+
 def test_personal_data_matches_plain_patterns(spark, no_documents):
     # All numbers and addresses are made up for this test.
     texts = [

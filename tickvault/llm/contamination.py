@@ -1,10 +1,13 @@
 """Benchmark items inside training documents, by minwise containment search.
 
 Test items are short and documents long, so their similarity says little; what
-counts is how much of an item a document contains.  Each item keeps a sketch of
-its smallest shingle hashes, one more than a document may lack, so every document
-that contains the item holds at least one of them and is a candidate.
-Candidates are then verified on the item's full set of shingles.
+counts is how much of an item a document contains.  Items are divided into classes by
+size, and each class sets how many hashes of an item's sketch a candidate must hold:
+one for the smallest, more for larger ones.  The sketch has that many shingle hashes
+more than a document may lack, so every document that contains the item is a
+candidate.  It takes the shingles that the fewest items have, then the smallest hashes,
+so a phrase that many items open with makes no candidates.  Candidates are then
+verified on the item's full set of shingles.
 
 Everything runs as DataFrame expressions.
 """
@@ -56,18 +59,32 @@ def contaminated(
     )
     percent = round(containment * 100)
     may_lack = F.floor((100 - percent) * F.col("n_shingles") / 100).cast("int")
+    size_class = F.floor(F.log2("n_shingles")).cast("int")
     known = staged(
         known.withColumn("item", F.xxhash64("item_id", "shingles"))
-        .withColumn("sketch", F.slice(F.array_sort("hashes"), F.lit(1), may_lack + 1)),
+        .withColumn("needed", F.greatest(F.lit(1), size_class - 1))
+        .withColumn("sketch_size", F.least("n_shingles", may_lack + F.col("needed"))),
         "benchmark-items",
     )
-    sketches = staged(known.select("item", F.explode("sketch").alias("hash")), "benchmark-sketches")
+    hashes = known.select("item", "needed", "sketch_size", F.explode("hashes").alias("hash"))
+    rarest = F.array_sort(F.collect_list(F.struct("count", "hash")))["hash"]
+    sketches = staged(
+        hashes.join(hashes.groupBy("hash").count(), "hash")
+        .groupBy("item", "needed", "sketch_size")
+        .agg(rarest.alias("hashes"))
+        .select("item", "needed", F.explode(F.slice("hashes", F.lit(1), F.col("sketch_size"))).alias("hash")),
+        "benchmark-sketches",
+    )
     texts = docs.select("doc_id", F.col("text").alias("body")).withColumn("body", F.coalesce("body", F.lit("")))
     held = texts.select("doc_id", _words("body").alias("words")).select(
         "doc_id", F.explode(_shingles("words", shingle_words, True)).alias("hash")
     )
     candidates = staged(
-        held.join(sketches, "hash").select("doc_id", "item").distinct(),
+        held.join(sketches, "hash")
+        .groupBy("doc_id", "item", "needed")
+        .agg(F.count(F.lit(1)).alias("held"))
+        .where("held >= needed")
+        .select("doc_id", "item"),
         "contamination-candidates",
     )
     suspects = candidates.groupBy("doc_id").agg(F.collect_set("item").alias("items"))
