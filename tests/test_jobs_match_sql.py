@@ -64,6 +64,7 @@ JOBS = [
     (research.tick_stuck_quotes, "quotes_standing_still"),
     (research.tick_price_spikes, "ticks_far_from_their_day"),
     (research.store_comparison, "days_that_differ"),
+    (research.strategy_parameter_sweep, "average_crossing_results"),
     (maintenance.bar_overview_list, "bar_overview_listed"),
     (maintenance.tick_overview_list, "tick_overview_listed"),
     (maintenance.bar_overview_rebuild, "bar_series_summary"),

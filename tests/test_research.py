@@ -5,8 +5,8 @@ import os
 from helpers import assert_same_rows, duckdb_over
 from pyspark.sql import functions as F
 
-from tickvault.operators import compare, quotes
-from tickvault.plans.research import recorded_bars
+from tickvault.operators import backtest, compare, quotes
+from tickvault.plans.research import recorded_bars, tick_price_distribution
 from tickvault.plans.sql import reference_sql
 from tickvault.schemas import BUCKET, PERIOD, TICKS
 
@@ -76,3 +76,32 @@ def test_swapping_stores_swaps_added_and_removed(spark):
     for a, b, counts in ((old, new, (0, 1, 0)), (new, old, (1, 0, 0))):
         found = {(r.symbol, str(r.day)): (r.added, r.removed, r.changed) for r in compare.differing_days(a, b, TICKS).collect()}
         assert found == {("AAA", "2024-03-02"): (0, 0, 1), ("BBB", "2024-03-02"): counts}
+
+
+def test_a_sweep_does_not_depend_on_its_blocks(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "odd")
+    monkeypatch.setattr(backtest, "BLOCK_BARS", 37)
+    found = backtest.average_crossings(spark.read.parquet(f"{folder}/bar_data.parquet"))
+    assert_same_rows(found, duckdb_over(folder), reference_sql("average_crossing_results"))
+
+
+def test_price_quantiles_stay_current(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    con = duckdb_over(folder)
+    prices = con.sql(f"SELECT symbol, exchange, list(last_price) FROM ({reference_sql('stored_ticks_after_save')}) GROUP BY ALL").fetchall()
+    prices = {(symbol, exchange): own for symbol, exchange, own in prices}
+    found = tick_price_distribution(spark, folder).collect()
+    assert {(r.symbol, r.exchange): r["count"] for r in found} == {series: len(own) for series, own in prices.items()}
+    for r in found:
+        own = prices[r.symbol, r.exchange]
+        for share, value in ((0.01, r.price_p01), (0.5, r.price_p50), (0.99, r.price_p99)):
+            assert sum(p < value for p in own) <= (share + 0.01) * len(own)
+            assert sum(p <= value for p in own) >= (share - 0.01) * len(own)
+
+
+def test_deleted_and_corrected_prices_leave_the_quantiles(spark, store):
+    store.ticks.save(ticks(spark, ("AAA", "2024-03-01 10:00:00", 1.0), ("BBB", "2024-03-01 10:00:00", 5.0)))
+    assert {(r.symbol, r["count"], r.top) for r in store.ticks.price_overview(top=1.0).collect()} == {("AAA", 1, 1.0), ("BBB", 1, 5.0)}
+    store.ticks.save(ticks(spark, ("AAA", "2024-03-01 10:00:00", 3.0), ("AAA", "2024-03-02 10:00:00", 2.0)))
+    store.ticks.delete(symbol="BBB", exchange="X")
+    assert {(r.symbol, r["count"], r.top) for r in store.ticks.price_overview(top=1.0).collect()} == {("AAA", 2, 3.0)}

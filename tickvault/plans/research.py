@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickvault.operators import compare, conform, quotes
+from tickvault.operators import backtest, compare, conform, quotes
 from tickvault.plans.common import Inputs, empty_store, seeded_store
 from tickvault.plans.saves import saved_store
 from tickvault.schemas import BARS, TICKS
@@ -52,6 +52,21 @@ def tick_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return quotes.price_spikes(saved_store(spark, folder, TICKS).ticks.rows())
 
 
+def tick_price_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The tick overview's counts with quantiles of each series' prices, from sketches that
+    were made before the feed was saved and kept current by the save."""
+    inputs, ticks = Inputs(spark, folder), seeded_store(spark, folder, kinds=("tick",)).ticks
+    ticks.prices.start()
+    ticks.save_feed(inputs["tick_feed"], inputs["venues"])
+    ticks.rebuild_overview()
+    return ticks.price_overview(price_p01=0.01, price_p50=0.5, price_p99=0.99)
+
+
+def strategy_parameter_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Results of nine moving average strategies on every series of bars."""
+    return backtest.average_crossings(Inputs(spark, folder)["bar_data"])
+
+
 def store_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Days of each series on which the exported tables differ from the store after both
     feeds were saved and the series deletes ran."""

@@ -44,6 +44,7 @@ from tickvault.sources.parquet_store import (
     distinct_partitions,
     empty_frame,
 )
+from tickvault.sources.price_sketches import PriceSketches
 from tickvault.sources.workspace import Staging, path_exists
 
 # Rows, or input bytes, one write task should handle at most.
@@ -78,6 +79,7 @@ class SeriesStore:
         self.overview = OverviewTable(self.spark, f"{root}/{kind.overview_table}", kind)
         self.quarantine = FeedQuarantine(self.spark, f"{root}/quarantine/{kind.feed_table}")
         self.feed_log = FeedLog(self.spark, f"{root}/feed_log/{kind.feed_table}", kind)
+        self.prices = PriceSketches(self.spark, f"{root}/price_sketches/{kind.data_table}", kind, self.data)
 
     # ------------------------------------------------------------------ setup
     def ensure(self) -> None:
@@ -110,6 +112,8 @@ class SeriesStore:
         latest = Window.partitionBy(*sort_columns).orderBy(F.desc_nulls_last(batch), F.desc_nulls_last(seq))
         once = ranged.withColumn("place", F.row_number().over(latest)).where("place = 1")
         self.data.write_partitions(once.withColumn(BY_HAND, F.lit(False)))
+        if self.prices.in_use():
+            self.prices.start()
         if overview is not None:
             self.overview.replace(overview.select(*overview_ops.overview_columns(kind)))
 
@@ -223,6 +227,17 @@ class SeriesStore:
         )
 
     # ------------------------------------------------------------------ saves
+    def price_overview(self, **shares: float) -> DataFrame:
+        """The overview's ``count`` of every series, with estimated quantiles of its prices:
+        one column for each named share, such as ``median=0.5``.
+
+        The first call sketches all stored prices; saves and deletes then keep the sketches
+        current, so later calls read no stored rows."""
+        if not self.prices.in_use():
+            self.prices.start()
+        series = list(self.kind.series)
+        return self.read_overview().select(*series, "count").join(self.prices.quantiles(**shares), series, "left")
+
     def save(
         self,
         rows: DataFrame,
@@ -323,6 +338,7 @@ class SeriesStore:
                 if filled:
                     self.data.write_partitions(left)
                 self.data.remove_emptied_partitions([p for p in pairs if p not in filled])
+                self.prices.refresh(pairs)
             touched = staging.put(overview_ops.touched_series(messages, kind), "touched")
             stored = self._stored_in(touched, self._buckets_of(touched))
             self.overview.replace(overview_ops.recount(self.overview.read(), stored, touched, kind))
@@ -416,6 +432,8 @@ class SeriesStore:
                 result.partitions_written = len(write_pairs)
                 old = self.data.read_partitions(write_pairs)
                 self._rewrite(old, replaced, result.replaced, to_write, result.inserted + result.replaced, len(write_pairs))
+            # Partitions without a change are included: an earlier try may have ended before this step.
+            self.prices.refresh(sorted(brought))
             self._update_overview(winners, met, stream, sorted({bucket for bucket, _ in brought}))
         return result
 
@@ -556,6 +574,7 @@ class SeriesStore:
             if kept_pairs:
                 self.data.write_partitions(survivors)
             self.data.remove_emptied_partitions([p for p in pairs if p not in kept_pairs])
+            self.prices.refresh(pairs)
         fresh = self.overview.read().join(checked_broadcast(targets), series, "left_anti")
         self.overview.replace(fresh)
         self.feed_log.forget(targets.withColumn(BUCKET, self.layout.bucket_of(F.col("symbol"), F.col("exchange"))))
