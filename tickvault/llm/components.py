@@ -15,16 +15,15 @@ def _directed(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
-    smallest = staged(edges.groupBy("a").agg(F.min("b").alias("m")), "component-minima")
+    smallest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
     # A node without smaller neighbours is the smallest of its own surroundings.
-    return edges.join(smallest.withColumnRenamed("a", "b"), "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+    return edges.join(smallest, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = staged(edges.groupBy("a").agg(F.min("b").alias("m")), "component-minima")
-    others = edges.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return smallest.withColumnRenamed("m", "b").union(others)
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    return edges.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,4 +41,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         n, distinct = edges.count(), a.count()
         if n == distinct and a.join(b, a.a == b.b, "left_semi").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        edges = staged(_directed(_small_star(staged(_directed(_large_star(edges)), "component-edges"))), "component-edges")
+        edges = staged(_small_star(_large_star(edges)).distinct(), "component-edges")

@@ -46,7 +46,7 @@ SLICES = 64
 PREFIX_ROWS = 200_000
 
 _MULTIPLIERS = np.random.default_rng(20240607).integers(1, 1 << 63, POSITIONS, np.uint64) * np.uint64(2) + np.uint64(1)
-SIGNED_SCHEMA = "doc_id long, n_shingles long, words_key binary, signature array<int>"
+SIGNED_SCHEMA = "doc_id long, n_shingles long, words_key binary, signature array<int>, low binary"
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -65,12 +65,12 @@ def _sign(docs: DataFrame, shingle_words: int) -> DataFrame:
             for text in batch["text"]:
                 words = words_of(text)
                 shingles = shingle_set(words, shingle_words)
-                rows.append((len(shingles), xxhash.xxh3_128_digest(b" ".join(words)), signature(shingles)))
+                least = signature(shingles)
+                # The lowest byte of each position is enough to estimate similarity.
+                rows.append((len(shingles), xxhash.xxh3_128_digest(b" ".join(words)), least, least.astype(np.uint8).tobytes()))
             if rows:
-                n, keys, signatures = zip(*rows)
-                yield pd.DataFrame(
-                    {"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": n, "words_key": keys, "signature": signatures}
-                )
+                columns = dict(zip(("n_shingles", "words_key", "signature", "low"), zip(*rows)))
+                yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), **columns})
 
     return docs.mapInPandas(sign, SIGNED_SCHEMA)
 
@@ -139,19 +139,21 @@ def _loose_links(members: DataFrame, least_equal: int) -> DataFrame:
 def _candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
     """Loose links (``a``, ``b``) between documents of ``signed`` (``doc_id``,
     ``signature``, ``low``: the signature's lowest bytes)."""
-    least_equal, links = int((similarity - LOOSE) * POSITIONS), None
+    least_equal, small, rest = int((similarity - LOOSE) * POSITIONS), None, None
     level = signed.select("doc_id", "signature")
     for depth in range(DEEPEST):
         nodes = staged(_branch(level, depth), "path-nodes")
         sizes = staged(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least")).where("n > 1"), "path-sizes")
-        small = nodes.join(sizes.where(f"n <= {SMALL_NODE}"), "node").select("node", "doc_id")
-        found = _loose_links(small.join(signed.select("doc_id", "low"), "doc_id"), least_equal)
-        links = found if links is None else links.union(found)
-        large = nodes.join(sizes.where(f"n > {SMALL_NODE}"), "node").select("node", "doc_id", "least")
+        compared = nodes.join(sizes.where(f"n <= {SMALL_NODE}"), "node").select("node", "doc_id")
+        small = compared if small is None else small.union(compared)
         if sizes.where(f"n > {SMALL_NODE}").isEmpty():
-            return links
+            rest = None
+            break
+        large = nodes.join(sizes.where(f"n > {SMALL_NODE}"), "node").select("node", "doc_id", "least")
+        rest = large.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
         level = large.join(signed.select("doc_id", "signature"), "doc_id").select("node", "doc_id", "signature")
-    return links.union(large.select(F.col("doc_id").alias("a"), F.col("least").alias("b")))
+    links = _loose_links(small.join(signed.select("doc_id", "low"), "doc_id"), least_equal)
+    return links if rest is None else links.union(rest)
 
 
 def _blocks(signed: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -387,13 +389,10 @@ def near_copies(
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     signed = staged(_sign(texts, shingle_words), "signatures")
-    # The lowest byte of each position is enough to estimate similarity.
-    low = F.expr("unhex(array_join(transform(signature, v -> lpad(hex(v & 255), 2, '0')), ''))")
     groups = staged(
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("words_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"))
-        .withColumn("low", low),
+        .agg(F.min("doc_id").alias("doc_id"), F.any_value("signature").alias("signature"), F.any_value("low").alias("low")),
         "distinct-texts",
     )
     loose = connected_components(_candidate_links(groups, similarity))
@@ -413,7 +412,7 @@ def near_copies(
     )
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return (
-        signed.drop("signature")
+        signed.drop("signature", "low")
         .join(staged(of_words, "text-components"), "words_key", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
