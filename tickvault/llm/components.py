@@ -13,17 +13,25 @@ def _directed(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """The smallest smaller neighbour ``m`` of each node, by ``key``: the node's
+    bits inverted.  Joined by a key that the minima are not grouped by, both sides
+    are shuffled plainly, so Spark can split the edges of a node with very many."""
+    return edges.groupBy("a").agg(F.min("b").alias("m")).select(F.bitwise_not("a").alias("key"), "m")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
-    smallest = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
     # A node without smaller neighbours is the smallest of its own surroundings.
-    return edges.join(smallest, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
+    return edges.join(_smallest_neighbours(edges), F.bitwise_not("b") == F.col("key"), "left").select(
+        "a", F.coalesce("m", "b").alias("b")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    return edges.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b")
+    linked = edges.join(_smallest_neighbours(edges), F.bitwise_not("a") == F.col("key"))
+    return linked.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
