@@ -116,6 +116,18 @@ def test_checked_broadcast_only_under_threshold(spark):
     assert "broadcast" in plan.lower()
 
 
+def test_broadcast_threshold_reads_every_unit(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    sizes = {"256k": 256 << 10, "256kb": 256 << 10, "10m": 10 << 20, "1G": 1 << 30, "2tb": 2 << 40, "77b": 77, "77": 77, "-1": -1}
+    try:
+        for size, expected in sizes.items():
+            spark.conf.set(name, size)
+            assert sizing.broadcast_threshold(spark.range(1)) == expected
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_layout_partitions_follow_the_key(spark):
     layout = Layout(buckets=8)
     df = spark.createDataFrame(
