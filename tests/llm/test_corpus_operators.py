@@ -13,7 +13,7 @@ from tickvault.llm import attribution, contamination, exact_copies, near_copies,
 from tickvault.llm.components import connected_components
 from tickvault.llm.staging import for_workers
 from tickvault.llm.tokens import tokenizer_path
-from tickvault.sources.workspace import new_run_folder
+from tickvault.sources.workspace import folder_bytes, new_run_folder, shared_folder
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -320,6 +320,17 @@ def test_templates_of_a_large_host_count_over_all_its_pages(spark, monkeypatch):
     assert got == want | {k: copied for k in range(400, 440)}
 
 
+def test_main_texts_store_little_beside_the_pages(spark):
+    """Made-up articles of a large host: what is stored on the way stays far below their text."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(200)), lambda k: F.sha2(F.concat_ws("-", "id", k).cast("binary"), 256))
+    text = F.concat(F.lit("<article><p>"), F.array_join(words, " "), F.lit("</p></article>"))
+    table = for_workers(spark.range(600).select(F.col("id").alias("page_id"), F.lit("https://news.example.com/").alias("url"), "id", text.alias("html")))
+    before = folder_bytes(spark, shared_folder(spark))
+    found = pages.main_texts(table.drop("id"))
+    assert folder_bytes(spark, shared_folder(spark)) - before < 600 * 200 * 64 // 10
+    assert found.agg(F.sum(F.length("text"))).first()[0] == 600 * (200 * 65 - 1)
+
+
 def test_repeated_runs_go_and_unique_text_stays(spark):
     slogan = "the finest shop in town since nineteen hundred and ten"
     rows = [(k, f"https://Shop.example.com/{k}", PAGE.format(body=f"<div>{slogan}</div><div>own text {k} " + f"w{k} " * 9 + "</div>")) for k in range(9)]

@@ -244,13 +244,14 @@ def without_boilerplate(
     return kept
 
 
-def _host_runs(pages: DataFrame, together: Column) -> DataFrame:
+def _host_runs(pages: DataFrame, facts: DataFrame, together: Column) -> DataFrame:
     """Runs that several parts of a large host share (``RUN_SCHEMA``): for each part
     its own ones, with the number of distinct pages of the whole host they stand on, and
-    the largest such number (``most``) among all runs of the slice.
+    the largest such number (``most``) among all runs of the slice.  ``facts`` has the same
+    pages without their text.
 
     A page that several parts have counts in the first of them."""
-    places = pages.groupBy("host", "content", "part").agg(F.lit(1).alias("one"))
+    places = facts.groupBy("host", "content", "part").agg(F.lit(1).alias("one"))
     first = staged(places.groupBy("host", "content").agg(F.min("part").alias("first"), F.max("part").alias("last")).where("first < last"), "copied-pages")
     again = places.join(first, ["host", "content"]).where("part > first").select("host", "content", "part", F.lit(False).alias("counted"))
 
@@ -297,6 +298,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     A null or empty page has an empty text.  Hosts with many pages are compared in
     parts of about ``PAGES_TOGETHER`` pages, so no task holds a whole large host;
     repeated runs are counted over all parts.
+
+    Blocks are cut anew from the html by each step that needs their text: storing them
+    would take more room than half of the pages do.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^(?:[a-zA-Z]+:)?//(?:[^/@]*@)?([^/:?#]+)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
@@ -327,25 +331,25 @@ def main_texts(pages: DataFrame) -> DataFrame:
         return pd.concat(found).astype({"page_id": "Int64"})
 
     together = F.pmod(F.xxhash64("host", "part"), F.lit(1 + pages.count() // PAGES_TOGETHER))
-    blocks = staged(
-        pages.join(large, "host", "left")
-        .select("page_id", "url", "host", part, parts.alias("parts"), "html")
-        .mapInPandas(cut, PAGE_SCHEMA)
-        .withColumn("content", F.xxhash64("blocks")),
-        "page-blocks",
-    )
-    of_large = blocks.where("parts > 1")
+    # Lists of large hosts have at most a row per PAGES_TOGETHER pages; joined in place, no html is shuffled.
+    laid = pages.join(F.broadcast(large), "host", "left").select("page_id", "url", "host", part, parts.alias("parts"), "html")
+
+    def blocks_of(some: DataFrame) -> DataFrame:
+        return some.mapInPandas(cut, PAGE_SCHEMA).withColumn("content", F.xxhash64("blocks"))
+
+    inside = F.forall("in_article", lambda inside: inside).alias("all_in_article")
+    of_large = staged(blocks_of(laid.where("parts > 1")).select("host", "part", "content", inside), "page-facts")
     on_host = staged(of_large.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("on_host")), "host-sizes")
-    runs = staged(_host_runs(of_large, together), "host-runs")
+    runs = staged(_host_runs(blocks_of(laid.where("parts > 1")), of_large, together), "host-runs")
     # Where all text lies in articles and no run stands on most pages, nothing can go.
-    only_articles = of_large.groupBy("host").agg(F.bool_and(F.forall("in_article", lambda inside: inside)).alias("only_articles"))
+    only_articles = of_large.groupBy("host").agg(F.bool_and("all_in_article").alias("only_articles"))
     widest = runs.groupBy("host").agg(F.max("most").alias("most"))
     limit = F.greatest(F.lit(2 * SHARED_BY), F.floor(F.col("on_host") / 2))
     settled = only_articles.where("only_articles").join(on_host, "host").join(widest, "host", "left").where(F.coalesce("most", F.lit(0)) < limit)
     settled = staged(settled.select("host"), "settled-hosts")
-    whole = blocks.join(settled, "host", "left_semi").select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
+    whole = blocks_of(laid.join(F.broadcast(settled), "host", "left_semi")).select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))
     return whole.union(
-        blocks.join(settled, "host", "left_anti")
+        blocks_of(laid.join(F.broadcast(settled), "host", "left_anti"))
         .join(on_host, "host", "left")
         .select("page_id", "url", "host", "part", "blocks", "in_article", F.coalesce("on_host", F.lit(0)).alias("on_host"))
         .groupBy(together.alias("together"))
