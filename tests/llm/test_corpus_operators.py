@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,21 @@ def test_packing(documents, no_documents):
     assert packing.pack_documents(no_documents, tokenizer_path(WORDS)).count() == 0
 
 
+def test_packing_takes_texts_in_small_batches(spark, monkeypatch):
+    def batch_sizes(docs, *_):
+        def measured(batches):
+            for batch in batches:
+                yield pd.DataFrame({"doc_id": [0], "piece": [0], "start": [int(batch["text"].str.len().sum())], "length": [1], "ids": [b""]})
+
+        return docs.mapInPandas(measured, packing.PIECE_SCHEMA)
+
+    monkeypatch.setattr(packing, "token_pieces", batch_sizes)
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    sizes = [r["start"] for r in packing.pack_documents(texts, "").collect()]
+    assert sum(sizes) == 20_000_000 and max(sizes) < 2_000_000
+
+
+
 def test_two_pieces_replace_the_smallest():
     plan = packing.plan({60: 1, 30: 1, 20: 1, 19: 1}, 100)
     first = plan[plan["sequence"] == 0]

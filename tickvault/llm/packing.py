@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickvault.llm.staging import staged
+from tickvault.llm.staging import small_batches, staged
 from tickvault.llm.tokens import word_encoder
 
 RANKED_TOGETHER = 1000
@@ -149,7 +149,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: i
     before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset``.
     """
-    pieces = staged(token_pieces(docs, tokenizer, end_id, capacity), "token-pieces")
+    with small_batches(docs.sparkSession):
+        pieces = staged(token_pieces(docs, tokenizer, end_id, capacity), "token-pieces")
     return pack(pieces, capacity)
 
 
