@@ -212,6 +212,17 @@ def test_near_copies_in_a_large_family_with_a_shared_passage(spark):
     assert got == {k: k % 10_000 for k in texts}
 
 
+def test_near_copies_that_never_part_take_few_steps(spark, monkeypatch):
+    """Made-up texts: 100 copies with one other word each agree in most positions, so no branching parts them."""
+    tables, write = [], near_copies.staged
+    monkeypatch.setattr(near_copies, "staged", lambda df, label, *by: tables.append(label) or write(df, label, *by))
+    words = [f"w{k}" for k in range(200)]
+    texts = [(k, " ".join([*words[:k], f"own{k}", *words[k + 1 :]])) for k in range(100)]
+    table = for_workers(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.component_id for r in near_copies.near_copies(table, 2).collect()} == {0}
+    assert tables.count("path-nodes") == 2
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(900, k) for k in range(500, 560)] + [(7, 7)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = staged(_directed(edges), "component-edges")
     while True:
-        a, b = edges.select("a").distinct(), edges.select("b").distinct()
-        n, distinct = edges.count(), a.count()
-        if n == distinct and a.join(b, a.a == b.b, "left_semi").isEmpty():
+        ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("larger")).union(edges.select("b", F.lit(0)))
+        unsettled = ends.groupBy("id").agg(F.sum("larger").alias("larger"), F.count(F.lit(1)).alias("n")).where("larger > 1 OR larger = 1 AND n > 1")
+        if not unsettled.count():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
         edges = staged(_small_star(_large_star(edges)).distinct(), "component-edges")

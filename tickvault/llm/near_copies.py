@@ -35,7 +35,7 @@ from tickvault.llm.tokens import release_encoders
 
 POSITIONS = 64  # minwise hashes per signature
 TREES = 10
-DEEPEST = 6
+STEPS = (range(0, 2), range(2, 6))  # depths that documents branch through before the sizes of nodes are looked at
 SMALL_NODE = 64
 BLOCK_ROWS = 512
 LOOSE = 0.18  # a signature may fall this far below the wanted similarity
@@ -83,31 +83,36 @@ def _mixed(*values: np.ndarray) -> np.ndarray:
     return out
 
 
-def _branch(rows: DataFrame, depth: int) -> DataFrame:
-    """Children of each row's node (``node``, ``doc_id``).  A node chooses one
-    signature position, and every fourth node a second one, so that similar
-    documents keep meeting on average while they branch."""
+def _branch(rows: DataFrame, depths: range) -> DataFrame:
+    """Nodes below each row's node (``node``, ``doc_id``), from all of ``depths``.  A
+    node chooses one signature position, and every fourth node a second one, so that
+    similar documents keep meeting on average while they branch."""
 
     def branch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
             signatures, ids = np.stack(batch["signature"].to_numpy()), batch["doc_id"].to_numpy()
-            roots = range(TREES) if depth == 0 else [None]
-            for tree in roots:
-                node = np.full(len(ids), tree) if depth == 0 else batch["node"].to_numpy()
-                for pick in range(2):
-                    chosen = _mixed(node, np.full(len(ids), pick))
-                    if depth == 0:
-                        chosen = np.full(len(ids), tree + TREES * pick, np.uint64)
-                        goes = np.full(len(ids), pick == 0)
-                    else:
-                        goes = np.full(len(ids), True) if pick == 0 else _mixed(node) % np.uint64(4) == 0
-                    position = (chosen % np.uint64(POSITIONS)).astype(np.int64)
-                    child = _mixed(node, position, signatures[np.arange(len(ids)), position]).view(np.int64)
-                    yield pd.DataFrame({"node": child[goes], "doc_id": ids[goes]})
-
-    return rows.mapInPandas(branch, "node long, doc_id long")
+            everyone = np.arange(len(ids))
+            for tree in range(TREES) if depths[0] == 0 else [None]:
+                held = [(everyone, np.full(len(ids), tree) if depths[0] == 0 else batch["node"].to_numpy())]
+                for depth in depths:
+                    children = []
+                    for rows_of, node in held:
+                        for pick in range(2):
+                            if depth == 0:
+                                chosen = np.full(len(node), tree + TREES * pick, np.uint64)
+                                goes = np.full(len(node), pick == 0)
+                            else:
+                                chosen = _mixed(node, np.full(len(node), pick))
+                                goes = np.full(len(node), True) if pick == 0 else _mixed(node) % np.uint64(4) == 0
+                            position = (chosen % np.uint64(POSITIONS)).astype(np.int64)
+                            child = _mixed(node, position, signatures[rows_of, position]).view(np.int64)
+                            children.append((rows_of[goes], child[goes]))
+                    held = [tuple(np.concatenate(x) for x in zip(*children))]
+                    yield pd.DataFrame({"node": held[0][1], "doc_id": ids[held[0][0]], "last": depth == depths[-1]})
+
+    return rows.mapInPandas(branch, "node long, doc_id long, last boolean")
 
 
 def _loose_links(members: DataFrame, least_equal: int) -> DataFrame:
@@ -141,24 +146,25 @@ def _candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
     ``signature``, ``low``: the signature's lowest bytes)."""
     least_equal, small, rest = int((similarity - LOOSE) * POSITIONS), None, None
     level = signed.select("doc_id", "signature")
-    for depth in range(DEEPEST):
-        nodes = staged(_branch(level, depth), "path-nodes")
-        sizes = staged(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least")).where("n > 1"), "path-sizes")
+    for depths in STEPS:
+        nodes = staged(_branch(level, depths), "path-nodes")
+        measures = F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("least"), F.max("last").alias("deepest")
+        sizes = staged(nodes.groupBy("node").agg(*measures).where("n > 1"), "path-sizes")
         compared = nodes.join(sizes.where(f"n <= {SMALL_NODE}"), "node").select("node", "doc_id")
         small = compared if small is None else small.union(compared)
-        if sizes.where(f"n > {SMALL_NODE}").isEmpty():
+        crowded = sizes.where(f"n > {SMALL_NODE} AND deepest")
+        if crowded.isEmpty():
             rest = None
             break
-        large = nodes.join(sizes.where(f"n > {SMALL_NODE}"), "node").select("node", "doc_id", "least")
+        large = nodes.join(crowded, "node").select("node", "doc_id", "least")
         rest = large.select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
         level = large.join(signed.select("doc_id", "signature"), "doc_id").select("node", "doc_id", "signature")
     links = _loose_links(small.join(signed.select("doc_id", "low"), "doc_id"), least_equal)
     return links if rest is None else links.union(rest)
 
 
-def _blocks(signed: DataFrame, clusters: DataFrame) -> DataFrame:
+def _blocks(signed: DataFrame, clusters: DataFrame, sizes: DataFrame) -> DataFrame:
     """Blocks of clusters (``block``, ``doc_id``, ``central``) of bounded size."""
-    sizes = staged(clusters.groupBy("cluster").count(), "cluster-sizes")
     whole = clusters.join(sizes.where(f"count <= {BLOCK_ROWS}"), "cluster").select(
         F.col("cluster").alias("block"), "doc_id", F.lit(False).alias("central")
     )
@@ -188,15 +194,13 @@ def _blocks(signed: DataFrame, clusters: DataFrame) -> DataFrame:
     )
     paths = F.array(*[F.xxhash64("cluster", F.lit(k), F.slice("signature", 1 + 3 * k, 3)) for k in range(CUTS)])
     cut = members.select("cluster", "doc_id", F.explode(paths).alias("path"))
-    parts = staged(cut.groupBy("path").agg((F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("more")), "cluster-paths")
-    cut = staged(
-        cut.join(parts, "path").select(
-            "cluster", "doc_id", F.xxhash64("path", F.pmod(F.xxhash64("doc_id"), F.col("more") + 1)).alias("block")
-        ),
-        "cluster-blocks",
-    )
-    tied = cut.select("cluster", "block").distinct().join(central, "cluster").select("block", "doc_id", F.lit(True).alias("central"))
-    return whole.union(cut.select("block", "doc_id", F.lit(False))).union(tied)
+    more = (F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("more")
+    parts = staged(cut.groupBy("path").agg(F.min("cluster").alias("cluster"), more), "cluster-paths")
+    dealt = cut.join(parts.select("path", "more"), "path").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("more") + 1))
+    every = parts.select("cluster", "path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("more").cast("long"))).alias("part"))
+    tied = every.join(central.select("cluster", "doc_id"), "cluster")
+    block = F.xxhash64("path", F.col("part").cast("long")).alias("block")
+    return whole.union(dealt.select(block, "doc_id", F.lit(False))).union(tied.select(block, "doc_id", F.lit(True)))
 
 
 def linked_in_block(ids: np.ndarray, sets: list[np.ndarray], first: np.ndarray, similarity: float) -> np.ndarray:
@@ -335,18 +339,21 @@ def _parted_pairs(rare: DataFrame, percent: int) -> DataFrame:
 
 
 def _parted_links(
-    texts: DataFrame, clusters: DataFrame, confirmed: DataFrame, shingle_words: int, similarity: float
+    texts: DataFrame, clusters: DataFrame, sizes: DataFrame, confirmed: DataFrame, shingle_words: int, similarity: float
 ) -> DataFrame | None:
     """Links (``a``, ``b``) that blocks of large clusters missed, confirmed on full
     shingle sets; None if all large clusters are connected."""
     percent = round(similarity * 100)
-    members = clusters.join(confirmed, clusters.doc_id == confirmed.id, "left").select(
+    large = sizes.where(f"count > {BLOCK_ROWS}").select("cluster")
+    if large.isEmpty():
+        return None
+    members = clusters.join(large, "cluster").join(confirmed, F.col("doc_id") == confirmed.id, "left").select(
         "cluster", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     parted = staged(
         members.groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("first"), F.max("component").alias("last"))
-        .where(f"n > {BLOCK_ROWS} AND first < last")
+        .agg(F.min("component").alias("first"), F.max("component").alias("last"))
+        .where("first < last")
         .select("cluster"),
         "parted-clusters",
     )
@@ -396,15 +403,13 @@ def near_copies(
         "distinct-texts",
     )
     loose = connected_components(_candidate_links(groups, similarity))
-    clusters = staged(
-        loose.select(F.col("component").alias("cluster"), F.col("id").alias("doc_id")).union(
-            loose.select("component", "component").distinct()
-        ),
-        "clusters",
-    )
-    blocks = staged(_blocks(groups, clusters), "blocks")
+    loose = loose.select(F.col("component").alias("cluster"), F.col("id").alias("doc_id"))
+    # The smallest id of a component has no row of its own there.
+    sizes = staged(loose.groupBy("cluster").agg((F.count(F.lit(1)) + 1).alias("count")), "cluster-sizes")
+    clusters = loose.union(sizes.select("cluster", "cluster"))
+    blocks = staged(_blocks(groups, clusters, sizes), "blocks")
     confirmed = connected_components(_confirmed_links(texts, blocks, shingle_words, similarity))
-    parted = _parted_links(texts, clusters, confirmed, shingle_words, similarity)
+    parted = _parted_links(texts, clusters, sizes, confirmed, shingle_words, similarity)
     if parted is not None:
         confirmed = connected_components(confirmed.select(F.col("id").alias("a"), F.col("component").alias("b")).union(parted))
     of_words = groups.join(confirmed, groups.doc_id == confirmed.id, "left").select(
